@@ -76,25 +76,33 @@ def validate_snapshot(snapshot: DataFrame) -> DataFrame:
     return _latest_snapshot_rows(snapshot).withColumn("reject_reason", _reject_reason())
 
 
+def kept_members(checked: DataFrame) -> DataFrame:
+    """Members that pass validation, from the output of :func:`validate_snapshot`."""
+    return checked.where(F.col("reject_reason").isNull()).select(
+        "member_id", "join_date", "has_credit_card",
+        normalize_label("visit_frequency").alias("visit_frequency"),
+        "recency_days", "frequency_annual", "monetary_annual", "avg_transaction_value",
+        F.initcap(normalize_label("member_tier")).alias("member_tier"), "churned")
+
+
+def rejected_members(checked: DataFrame) -> DataFrame:
+    """Rejected member codes, from the output of :func:`validate_snapshot`."""
+    return checked.where(F.col("reject_reason").isNotNull()).select(
+        "member_id", "exported_at", F.col("reject_reason").alias("reason"))
+
+
 def snapshot_members(snapshot: DataFrame) -> DataFrame:
     """The validated ten-column member table from the CRM export.
 
     member_id is the code trimmed and upper-cased; the visit band is lower case and
     the tier is Gold, Silver or Bronze; other columns are unchanged.
     """
-    checked = validate_snapshot(snapshot)
-    return checked.where(F.col("reject_reason").isNull()).select(
-        "member_id", "join_date", "has_credit_card",
-        normalize_label("visit_frequency").alias("visit_frequency"),
-        "recency_days", "frequency_annual", "monetary_annual", "avg_transaction_value",
-        F.initcap(normalize_label("member_tier")).alias("member_tier"), "churned")
+    return kept_members(validate_snapshot(snapshot))
 
 
 def snapshot_quarantine(snapshot: DataFrame) -> DataFrame:
     """Member codes the validation rejects, with their latest export time and first failed check."""
-    checked = validate_snapshot(snapshot)
-    return checked.where(F.col("reject_reason").isNotNull()).select(
-        "member_id", "exported_at", F.col("reject_reason").alias("reason"))
+    return rejected_members(validate_snapshot(snapshot))
 
 
 def normalize_tender(col: str = "tender") -> F.Column:

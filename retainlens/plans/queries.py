@@ -14,9 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainlens.operators import activity, bands, cleaning, evaluation, insights, reports, rfm
-from retainlens.operators import scoring, segments
+from retainlens.operators import churn_model, scoring, segments
 from retainlens.operators.ranking import approx_percentiles
-from retainlens.sources import read_table
+from retainlens.plans import jobs
+from retainlens.session import new_work_dir
+from retainlens.sources import (
+    MEMBER_SCHEMA,
+    SCORECARD_SCORED_SCHEMA,
+    read_member_table,
+    read_table,
+    write_member_table,
+)
 
 AS_OF = activity.DEFAULT_AS_OF
 
@@ -321,3 +329,166 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.model_report(evaluation.best_threshold(holdout), evaluation.roc_auc(holdout),
                                 evaluation.classification_report(holdout, _tuned(holdout)),
                                 insights.revenue_recovery(scored))
+
+
+# ---------------------------------------------------------------- segmentation (K-Means)
+
+def _kmeans_fit(spark: SparkSession, data_dir: str, starts: int = segments.KMEANS_STARTS):
+    members = _members(spark, data_dir)
+    base = segments.standardize(rfm.with_rfm_scores(members.select(
+        "member_id", *segments.RFM_RAW_COLUMNS)))
+    centres, _ = segments.fit_kmeans(base, starts=starts)
+    named, naming = segments.name_segments(segments.assign_nearest(base, centres))
+    return named, naming, centres
+
+
+def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-Means segment per member: best of ten seeded starts in standardized RFM space."""
+    named, _, _ = _kmeans_fit(spark, data_dir)
+    return named.select("member_id", "cluster", "segment")
+
+
+def segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The K-Means centres with their size, mean RFM score and segment name."""
+    named, naming, centres = _kmeans_fit(spark, data_dir)
+    return segments.centre_table(named, centres, naming)
+
+
+# ---------------------------------------------------------------- churn model
+
+def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen churn-model features per member with the label."""
+    return churn_model.churn_features(rfm.with_rfm_scores(_members(spark, data_dir)))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 split stratified on the churn label."""
+    return churn_model.stratified_split(_members(spark, data_dir)).select(
+        "member_id", "churned", "split")
+
+
+def _split_members(members: DataFrame) -> DataFrame:
+    return churn_model.stratified_split(rfm.with_rfm_scores(members)).checkpoint(eager=True)
+
+
+# Fitted models of this process, by (application, data folder, member source, classifier),
+# so that queries over the same input reuse one fit instead of repeating it.
+_FITTED: dict[tuple, str] = {}
+
+
+def _fitted_model(spark: SparkSession, data_dir: str, source: str, split: DataFrame,
+                  classifier: str = "gbt"):
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), source, classifier)
+    path = _FITTED.get(key)
+    if path is not None:
+        try:
+            return churn_model.load_model(path), path
+        except Exception:
+            _FITTED.pop(key, None)
+    model = churn_model.fit_churn_model(split.where(F.col("split") == "train"), classifier)
+    path = churn_model.save_model(model, new_work_dir(spark, f"churn-{classifier}-model"))
+    _FITTED[key] = path
+    return model, path
+
+
+def _test_scores(model, split: DataFrame) -> DataFrame:
+    test = split.where(F.col("split") == "test")
+    return churn_model.churn_probability(model, test, keep=("member_id", "churned")).select(
+        "member_id", "churned", "churn_probability")
+
+
+def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted-tree churn model trained on the training split, scored on the test members."""
+    split = _split_members(_members(spark, data_dir))
+    model, _ = _fitted_model(spark, data_dir, "snapshot", split)
+    return _test_scores(model, split)
+
+
+def train_balanced_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced 200-tree random forest, trained and scored like the boosted model."""
+    split = _split_members(_members(spark, data_dir))
+    model, _ = _fitted_model(spark, data_dir, "snapshot", split, "forest")
+    return _test_scores(model, split)
+
+
+def train_churn_model_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted-tree model on members built from receipts, with the observed churn label."""
+    split = _split_members(_built_members(spark, data_dir))
+    model, _ = _fitted_model(spark, data_dir, "built", split)
+    return _test_scores(model, split)
+
+
+def churn_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the fitted churn model, load it back and score every member."""
+    split = _split_members(_members(spark, data_dir))
+    model, _ = _fitted_model(spark, data_dir, "snapshot", split)
+    target = new_work_dir(spark, "churn-model-copy")
+    churn_model.save_model(model, target)
+    churn_model.save_model(model, target)
+    loaded = churn_model.load_model(target)
+    return churn_model.churn_probability(loaded, split).select(
+        "member_id", "churn_probability", "churn_predicted")
+
+
+# ---------------------------------------------------------------- jobs and round trips
+
+def score_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring job over the validated CRM export: the 22-column scored table."""
+    work = new_work_dir(spark, "scoring")
+    members_path = jobs.snapshot_members_job(spark, data_dir, f"{work}/members",
+                                             quarantine_path=f"{work}/quarantine")
+    members = read_member_table(spark, members_path, MEMBER_SCHEMA)
+    split = _split_members(members)
+    model, _ = _fitted_model(spark, data_dir, "snapshot", split)
+    return jobs.score_members_job(spark, members_path, f"{work}/scored", model=model).scored
+
+
+def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export job over the deterministic scored table: written reports and their rows."""
+    work = new_work_dir(spark, "export")
+    scored_path = write_member_table(_scorecard(spark, data_dir), f"{work}/scored", "csv")
+    outputs = jobs.export_reports_job(spark, scored_path, f"{work}/reports", fmt="csv",
+                                      schema=SCORECARD_SCORED_SCHEMA)
+    return _report_rows(spark, outputs)
+
+
+def _report_rows(spark: SparkSession, outputs: jobs.JobOutputs) -> DataFrame:
+    frames = []
+    for name, path in sorted(outputs.paths.items()):
+        if name in jobs.REPORT_SCHEMAS:
+            frames.append(jobs.read_report(spark, path, name).agg(
+                F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def retention_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build members from receipts, score them, export the reports; each stage reads the last."""
+    work = new_work_dir(spark, "end-to-end")
+    members_path = jobs.build_members_job(spark, data_dir, f"{work}/members")
+    members = read_member_table(spark, members_path, MEMBER_SCHEMA)
+    split = _split_members(members)
+    model, _ = _fitted_model(spark, data_dir, "built", split)
+    scoring = jobs.score_members_job(spark, members_path, f"{work}/scored", model=model)
+    exported = jobs.export_reports_job(spark, scoring.outputs.paths["scored"], f"{work}/reports")
+    return _report_rows(spark, exported)
+
+
+def scored_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the deterministic scored table as text with a header and read it back."""
+    path = new_work_dir(spark, "scored-text")
+    write_member_table(_scorecard(spark, data_dir), path, "csv")
+    write_member_table(_scorecard(spark, data_dir), path, "csv")
+    return read_member_table(spark, path, SCORECARD_SCORED_SCHEMA, "csv")
+
+
+def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the overview page as one text file with header 'metric,value' and read it back."""
+    path = new_work_dir(spark, "overview-text")
+    page = reports.dash_overview(insights.member_kpis(_scorecard(spark, data_dir)))
+    jobs.write_report(page, path, "dash_overview")
+    jobs.write_report(page, path, "dash_overview")
+    return jobs.read_report(spark, path, "dash_overview")

@@ -14,8 +14,11 @@ from retainlens.sources.tables import read_table
 from retainlens.sources.files import (
     ScoredTableMissing,
     read_member_csv,
+    read_member_table,
     read_report_csv,
+    require_columns,
     write_member_csv,
+    write_member_table,
     write_report_csv,
 )
 
@@ -23,5 +26,6 @@ __all__ = [
     "MEMBER_ACCOUNTS_SCHEMA", "MEMBER_SCHEMA", "MEMBER_SNAPSHOT_SCHEMA",
     "POS_TRANSACTIONS_SCHEMA", "RENEWALS_SCHEMA", "SCORECARD_SCORED_SCHEMA",
     "SCORED_SCHEMA", "STORES_SCHEMA", "read_table", "ScoredTableMissing",
-    "read_member_csv", "read_report_csv", "write_member_csv", "write_report_csv",
+    "read_member_csv", "read_member_table", "read_report_csv", "require_columns",
+    "write_member_csv", "write_member_table", "write_report_csv",
 ]

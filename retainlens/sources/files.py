@@ -48,10 +48,52 @@ def read_member_csv(spark: SparkSession, path: str, schema: StructType,
         raise
 
 
-def write_report_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> str:
-    """Write a small report table as one text file with a header row, in report order."""
-    (df.repartition(1).sortWithinPartitions(*order_by)
-     .write.mode("overwrite").options(**_TEXT_OPTIONS).csv(path))
+def write_member_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write a member table as Parquet or header-carrying text, replacing earlier output."""
+    if fmt == "csv":
+        return write_member_csv(df, path)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_member_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+                      missing_hint: str = "run the scoring job first") -> DataFrame:
+    """Read a member table written by :func:`write_member_table` with its declared schema."""
+    if fmt == "csv":
+        return read_member_csv(spark, path, schema, missing_hint)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            raise ScoredTableMissing(f"No member table at {path}: {missing_hint}.") from err
+        raise
+
+
+def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Fail with a clear error when a required column is missing or holds a null."""
+    from pyspark.sql import functions as F
+
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"member table lacks required columns: {', '.join(missing)}")
+    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
+    bad = [f"{c} ({row[c]} nulls)" for c in columns if row[c]]
+    if bad:
+        raise ValueError(f"member table has nulls in required columns: {', '.join(bad)}")
+    return df
+
+
+def write_report_csv(df: DataFrame, path: str, order_by: Sequence[str],
+                     drop: Sequence[str] = ()) -> str:
+    """Write a small report table as one text file with a header row, in report order.
+
+    ``drop`` names ordering-only columns removed after sorting, so the file holds
+    just the report's own columns.
+    """
+    ordered = df.repartition(1).sortWithinPartitions(*order_by)
+    if drop:
+        ordered = ordered.drop(*drop)
+    ordered.write.mode("overwrite").options(**_TEXT_OPTIONS).csv(path)
     return path
 
 
