@@ -480,8 +480,9 @@ def retention_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deterministic scored table as text with a header and read it back."""
     path = new_work_dir(spark, "scored-text")
-    write_member_table(_scorecard(spark, data_dir), path, "csv")
-    write_member_table(_scorecard(spark, data_dir), path, "csv")
+    scored = _scorecard(spark, data_dir).checkpoint(eager=True)
+    write_member_table(scored, path, "csv")
+    write_member_table(scored, path, "csv")
     return read_member_table(spark, path, SCORECARD_SCORED_SCHEMA, "csv")
 
 
