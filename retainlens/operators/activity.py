@@ -90,7 +90,12 @@ def member_rows_from_activity(profile: DataFrame, accounts: DataFrame,
         .otherwise(F.lit(0.0)).alias("avg_transaction_value"),
         F.when(F.col("later_visits") > 0, F.lit(0)).otherwise(F.lit(1)).cast("int")
         .alias("churned"),
-        *[F.col(f"__acct_{c}").alias(c) for c in keep_account_columns])
+        *[F.col(f"__acct_{c}").alias(_kept_name(c)) for c in keep_account_columns])
+
+
+def _kept_name(column: str) -> str:
+    """Name of a kept account column in the member table (the account id is account_id)."""
+    return "account_id" if column == "member_id" else column
 
 
 def build_member_table(clean: DataFrame, accounts: DataFrame,
@@ -110,7 +115,7 @@ def build_member_table(clean: DataFrame, accounts: DataFrame,
         "member_id", "join_date", "has_credit_card", "visit_frequency", "recency_days",
         "frequency_annual", "monetary_annual", "avg_transaction_value",
         spend_tier_expr(F.col("monetary_annual"), p50, p85).alias("member_tier"),
-        "churned", *keep_account_columns)
+        "churned", *[_kept_name(c) for c in keep_account_columns])
 
 
 def renewal_churn_labels(renewals: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
@@ -131,3 +136,17 @@ def renewal_churn_labels(renewals: DataFrame, as_of: dt.date | str = DEFAULT_AS_
         "member_id", F.col("t.term_id").alias("term_id"), F.col("t.term_end").alias("term_end"),
         F.when(F.col("t.renewed") == 0, F.lit(1)).otherwise(F.lit(0)).cast("int")
         .alias("churned"))
+
+
+def churn_label_agreement(built: DataFrame, renewal_labels: DataFrame) -> DataFrame:
+    """Members per (renewal label, observed label) among members that have both.
+
+    ``built`` must carry the account id (``account_id``). Both sides hold one row per
+    member, so the join is a plain sort-merge join on the account id.
+    """
+    labels = renewal_labels.select(F.col("member_id").alias("account_id"),
+                                   F.col("churned").alias("renewal_churned"))
+    return (built.select("account_id", F.col("churned").alias("observed_churned"))
+            .join(labels, "account_id", "inner")
+            .groupBy("renewal_churned", "observed_churned")
+            .agg(F.count(F.lit(1)).alias("members")))

@@ -93,21 +93,28 @@ def zscore_expr(value: Column, mean: float | None, std: float | None) -> Column:
     return (value.cast("double") - F.lit(float(mean))) / F.lit(float(std))
 
 
-def scorecard_expr(card: Column, band: Column, spend_z: Column, places: int = 6) -> Column:
+def scorecard_expr(card: Column, band: Column, spend_z: Column, places: int = 6,
+                   base: float = BASE_PROPENSITY, card_weight: float = CARD_WEIGHT,
+                   low_weight: float = LOW_BAND_WEIGHT, high_weight: float = HIGH_BAND_WEIGHT,
+                   spend_weight: float = SPEND_WEIGHT, z_clip: float = Z_CLIP,
+                   bounds: tuple[float, float] = PROPENSITY_BOUNDS) -> Column:
     """Churn propensity, evaluated left to right in doubles, clipped and rounded half to even."""
-    p = (F.lit(BASE_PROPENSITY)
-         - F.lit(CARD_WEIGHT) * card.cast("double")
-         + F.lit(LOW_BAND_WEIGHT) * (band == "low").cast("double")
-         - F.lit(HIGH_BAND_WEIGHT) * (band == "high").cast("double")
-         - F.lit(SPEND_WEIGHT) * clip(spend_z, -Z_CLIP, Z_CLIP))
-    return round_half_even(clip(p, *PROPENSITY_BOUNDS), places)
+    p = (F.lit(float(base))
+         - F.lit(float(card_weight)) * card.cast("double")
+         + F.lit(float(low_weight)) * (band == "low").cast("double")
+         - F.lit(float(high_weight)) * (band == "high").cast("double")
+         - F.lit(float(spend_weight)) * clip(spend_z, -z_clip, z_clip))
+    return round_half_even(clip(p, *bounds), places)
 
 
-def churn_scorecard(members: DataFrame) -> DataFrame:
-    """Rule-based churn probability per member (6 decimals)."""
+def churn_scorecard(members: DataFrame, **weights) -> DataFrame:
+    """Rule-based churn probability per member (6 decimals).
+
+    ``weights`` override the keyword arguments of :func:`scorecard_expr`.
+    """
     mean, std = spend_moments(members)
     z = zscore_expr(F.col("monetary_annual"), mean, std)
     return members.select(
         "member_id",
-        scorecard_expr(F.col("has_credit_card"), F.col("visit_frequency"), z)
+        scorecard_expr(F.col("has_credit_card"), F.col("visit_frequency"), z, **weights)
         .alias("churn_probability"))

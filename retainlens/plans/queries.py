@@ -96,6 +96,14 @@ def renewal_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaning.renewals_distinct(read_table(spark, data_dir, "renewals")), AS_OF)
 
 
+def churn_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members by renewal-based churn label against the observed no-visit label."""
+    built = _built_members(spark, data_dir, keep=("member_id",))
+    labels = activity.renewal_churn_labels(
+        cleaning.renewals_distinct(read_table(spark, data_dir, "renewals")), AS_OF)
+    return activity.churn_label_agreement(built, labels)
+
+
 def churn_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed churn and spend of built members by home-store region."""
     built = _built_members(spark, data_dir, keep=("home_store_id",))

@@ -12,7 +12,7 @@ built_pre AS (
               THEN round_even(p.year_spend / p.year_visits * 100, 0) / 100 ELSE 0.0 END
            AS avg_transaction_value,
          CASE WHEN p.later_visits > 0 THEN 0 ELSE 1 END AS churned,
-         a.home_store_id
+         a.home_store_id, a.member_id AS account_id
   FROM activity p JOIN member_accounts a ON p.member_id = a.member_id
   WHERE p.last_visit IS NOT NULL),
 built_cut AS (
@@ -23,5 +23,5 @@ built_members AS (
          frequency_annual, monetary_annual, avg_transaction_value,
          CASE WHEN monetary_annual > p85 THEN 'Gold' WHEN monetary_annual > p50 THEN 'Silver'
               ELSE 'Bronze' END AS member_tier,
-         churned, home_store_id
+         churned, home_store_id, account_id
   FROM built_pre, built_cut)
