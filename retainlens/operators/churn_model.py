@@ -168,13 +168,23 @@ def churn_probability(model, members_rfm: DataFrame, keep: tuple[str, ...] = ("m
 
 
 def save_model(model, path: str) -> str:
-    """Save the fitted pipeline (encoder, feature list, classifier), replacing a copy."""
-    model.write().overwrite().save(path)
+    """Save the fitted pipeline (encoder, feature list, classifier) as a new version of ``path``.
+
+    Loading ``path`` afterwards returns this copy; earlier copies are kept, not deleted.
+    """
+    from retainlens.sources.files import new_version
+
+    model.write().save(new_version(path))
     return path
 
 
 def load_model(path: str):
-    """Load a pipeline saved by :func:`save_model`."""
+    """Load the newest pipeline saved under ``path`` by :func:`save_model`."""
     from pyspark.ml import PipelineModel
+    from pyspark.sql import SparkSession
+
+    from retainlens.sources.files import resolve_read_path
 
-    return PipelineModel.load(path)
+    spark = SparkSession.getActiveSession()
+    folder = resolve_read_path(spark, path, "train and save the churn model first")
+    return PipelineModel.load(folder)

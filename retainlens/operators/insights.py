@@ -160,3 +160,37 @@ def churn_rate_by_region(members: DataFrame, stores: DataFrame,
             .agg(F.count(F.lit(1)).alias("members"),
                  F.avg(F.col("churned").cast("double")).alias("churn_rate"),
                  F.avg("monetary_annual").alias("avg_monetary")))
+
+
+def store_churn_ranking(members: DataFrame, stores: DataFrame, top: int = 20,
+                        min_members: int = 1, store_col: str = "home_store_id") -> DataFrame:
+    """The ``top`` home stores by observed churn rate of their members, with counts.
+
+    Ties rank by more members, then by store id. Members without a known home store
+    are left out. The ranking is a top-k over one row per store, which Spark runs as
+    a per-partition top-k and a small merge.
+    """
+    per_store = (members.where(F.col(store_col).isNotNull())
+                 .groupBy(F.col(store_col).alias("store_id"))
+                 .agg(F.count(F.lit(1)).alias("members"),
+                      F.sum(F.col("churned").cast("long")).alias("churned"),
+                      F.avg("monetary_annual").alias("avg_monetary"))
+                 .where(F.col("members") >= F.lit(int(min_members)))
+                 .withColumn("churn_rate", safe_divide(F.col("churned"), F.col("members"))))
+    named = per_store.join(stores.select("store_id", "store_name", "region"), "store_id", "inner")
+    return (named.orderBy(F.col("churn_rate").desc(), F.col("members").desc(), F.col("store_id"))
+            .limit(int(top))
+            .select("store_id", "store_name", "region", "members", "churned", "churn_rate",
+                    "avg_monetary"))
+
+
+def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Members per (segment before, segment after) among members scored at both dates.
+
+    Both inputs hold one row per member with ``member_id`` and ``segment``.
+    """
+    b = before.select("member_id", F.col("segment").alias("segment_before"))
+    a = after.select("member_id", F.col("segment").alias("segment_after"))
+    return (b.join(a, "member_id", "inner")
+            .groupBy("segment_before", "segment_after")
+            .agg(F.count(F.lit(1)).alias("members")))

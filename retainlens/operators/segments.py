@@ -140,11 +140,13 @@ def _lloyd_finish(points: DataFrame, centres: list[tuple[float, ...]], z_cols: S
 
 def fit_kmeans(points: DataFrame, k: int = KMEANS_K, starts: int = KMEANS_STARTS,
                max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED,
-               z_cols: Sequence[str] = tuple(Z_COLUMNS), parallelism: int = 4,
-               ) -> tuple[list[tuple[float, ...]], float]:
+               z_cols: Sequence[str] = tuple(Z_COLUMNS), parallelism: int = 5,
+               tol: float = 1e-4) -> tuple[list[tuple[float, ...]], float]:
     """Best-of-``starts`` MLlib K-Means centres (lowest training cost) and that cost.
 
-    The starts run as concurrent Spark jobs on the cached feature vectors.
+    The starts run as concurrent Spark jobs on the cached feature vectors; each stops
+    when its centres move less than ``tol``. The best start is then finished with
+    exact Lloyd steps, so the result is a fixed point whatever the tolerance.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -154,7 +156,7 @@ def fit_kmeans(points: DataFrame, k: int = KMEANS_K, starts: int = KMEANS_STARTS
                .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         def one_start(i: int):
-            model = KMeans(k=k, maxIter=max_iter, seed=seed + i, tol=1e-9,
+            model = KMeans(k=k, maxIter=max_iter, seed=seed + i, tol=tol,
                            featuresCol="__features", predictionCol="__pred").fit(vectors)
             return model.summary.trainingCost, [tuple(map(float, c)) for c in model.clusterCenters()]
 

@@ -1,8 +1,8 @@
 """Batch jobs: build the member table, score it, export the dashboard reports.
 
-Each job reads what the previous one wrote, with a declared schema, and replaces
-its own outputs, so a failed or repeated run leaves the same result as one clean
-run. Member tables are written in parallel part files (Parquet by default, text
+Each job reads what the previous one wrote, with a declared schema, and writes its
+outputs as new versions of their paths, so a failed or repeated run leaves readers
+seeing the same result as one clean run, and no earlier output is deleted. Member tables are written in parallel part files (Parquet by default, text
 with a header on request); report tables are single text files in report order.
 """
 
@@ -26,7 +26,7 @@ from retainlens.sources import (
     write_member_table,
     write_report_csv,
 )
-from retainlens.sources.files import read_report_csv
+from retainlens.sources.files import new_version, read_report_csv
 
 # Report tables: sort columns, then the ordering-only columns dropped before writing.
 REPORT_ORDER = {
@@ -75,7 +75,8 @@ def snapshot_members_job(spark: SparkSession, data_dir: str, out_path: str,
     checked = checked.checkpoint(eager=True)
     write_member_table(cleaning.kept_members(checked), out_path, fmt)
     if quarantine_path:
-        cleaning.rejected_members(checked).write.mode("overwrite").parquet(quarantine_path)
+        rejected = cleaning.rejected_members(checked)
+        rejected.write.mode("errorifexists").parquet(new_version(quarantine_path))
     return out_path
 
 

@@ -110,6 +110,26 @@ def churn_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.churn_rate_by_region(built, read_table(spark, data_dir, "stores"))
 
 
+def store_churn_ranking(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Top home stores by observed churn rate of members built from receipts."""
+    built = _built_members(spark, data_dir, keep=("home_store_id",))
+    return insights.store_churn_ranking(built, read_table(spark, data_dir, "stores"), top)
+
+
+# Earlier as-of date compared with the reporting date in the segment migration.
+MIGRATION_FROM = dt.date(2024, 1, 1)
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members per (fixed-centre segment six months earlier, segment at the reporting date)."""
+    clean = _clean_transactions(spark, data_dir).checkpoint(eager=True)
+    accounts = read_table(spark, data_dir, "member_accounts")
+    before = scoring.scorecard_scored_members(
+        activity.build_member_table(clean, accounts, MIGRATION_FROM))
+    after = scoring.scorecard_scored_members(activity.build_member_table(clean, accounts, AS_OF))
+    return insights.segment_migration(before, after)
+
+
 def rfm_churn_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members and observed churn rate per RFM score, from members built from receipts."""
     built = _built_members(spark, data_dir)

@@ -16,14 +16,16 @@ after the sale. Two streaming queries keep the results current:
   and cents are exactly invertible, so a correction subtracts what the earlier
   version added, and the profile is the sum of the deltas.
 
-Every micro-batch writes its deltas into a folder named by its batch id and
-overwrites it on replay, and looks up only versions of earlier batches, so a
-restart from the checkpoint never counts a row twice.
+Micro-batches only append. Deltas carry their batch id and an attempt id, and
+readers count only the newest attempt of each batch; versions of a replayed batch
+are exact copies, and lookups read only versions of earlier batches. A restart
+from the checkpoint therefore never counts a row twice, and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,9 +53,14 @@ def _event_time(df: DataFrame) -> DataFrame:
 
 
 def _append_batch(out_dir: str):
+    """Append a micro-batch's changed receipts, tagged with the batch id.
+
+    A replayed batch appends the same versions again; readers keep one row per
+    receipt, so the copies never change the result.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
+         .write.mode("append").parquet(out_dir))
     return write
 
 
@@ -120,11 +127,14 @@ def _profile_batch(out_dir: str):
                                        (-F.col("cents")).alias("cents")))
             additions = newer.select(*_contribution_columns())
             deltas = additions if retractions is None else additions.unionByName(retractions)
+            attempt = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
             (deltas.where(F.col("member_id").isNotNull())
              .groupBy("member_id", "day")
              .agg(F.sum("visits").cast("long").alias("visits"),
                   F.sum("cents").cast("long").alias("cents"))
-             .write.mode("overwrite").parquet(f"{deltas_dir}/batch_id={batch_id}"))
+             .withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .withColumn("attempt", F.lit(attempt))
+             .write.mode("append").parquet(deltas_dir))
             (newer.select(*TRANSACTION_COLUMNS, "txn_day",
                           F.lit(batch_id).cast("long").alias("batch_id"))
              .repartition("txn_day").sortWithinPartitions("txn_id")
@@ -170,8 +180,14 @@ def start_member_profile(stream: DataFrame, out_dir: str, checkpoint_dir: str,
 
 def current_member_profile(spark: SparkSession, out_dir: str,
                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The member activity profile from the summed per-day deltas."""
-    days = (spark.read.parquet(f"{out_dir}/deltas")
+    """The member activity profile from the summed per-day deltas.
+
+    A micro-batch replayed after a restart appends its deltas again under a newer
+    attempt id; only the newest attempt of each batch counts.
+    """
+    deltas = spark.read.parquet(f"{out_dir}/deltas")
+    newest = deltas.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    days = (deltas.join(newest, ["batch_id", "attempt"], "left_semi")
             .groupBy("member_id", "day")
             .agg(F.sum("visits").alias("visits"), F.sum("cents").alias("cents")))
     d = as_of

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retainlens.plans import jobs, queries
 from retainlens.session import new_work_dir
+from retainlens.sources.files import latest_version
 from retainlens.sources import (
     MEMBER_SCHEMA,
     SCORED_SCHEMA,
@@ -29,6 +30,18 @@ def test_member_text_round_trip_keeps_values(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_writing_again_replaces_what_readers_see_and_keeps_the_old_copy(spark):
+    path = new_work_dir(spark, "versions-test")
+    first = spark.createDataFrame([("M000001", None, 1, "high", 3, 40, 1.0, 1.0, "Gold", 0)], MEMBER_SCHEMA)
+    second = spark.createDataFrame([("M000002", None, 0, "low", 9, 1, 2.0, 2.0, "Bronze", 1)], MEMBER_SCHEMA)
+    write_member_table(first, path)
+    write_member_table(second, path)
+    assert [r["member_id"] for r in read_member_table(spark, path, MEMBER_SCHEMA).collect()] == ["M000002"]
+    fs_root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    assert len([s for s in fs.listStatus(fs_root) if s.isDirectory()]) == 2
+
+
 def test_missing_scored_table_says_score_first(spark):
     with pytest.raises(ScoredTableMissing, match="scoring job first"):
         read_member_table(spark, new_work_dir(spark, "absent"), SCORED_SCHEMA, "csv")
@@ -53,8 +66,9 @@ def test_jobs_chain_build_score_export(spark, medium_dir):
     assert scored.count() == members.count()
     assert scored.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
     assert scored.where(F.col("churn_predicted") != (F.col("churn_probability") > 0.5).cast("int")).count() == 0
+    report_dir = latest_version(spark, result.outputs.paths["model_report"])
     report = {(r["section"], r["metric"]) for r in spark.read.option("header", True)
-              .csv(result.outputs.paths["model_report"]).collect()}
+              .csv(report_dir).collect()}
     assert {("evaluation", "accuracy"), ("evaluation", "roc_auc"), ("revenue", "revenue_opportunity")} <= report
     exported = jobs.export_reports_job(spark, result.outputs.paths["scored"], f"{work}/reports")
     overview = jobs.read_report(spark, exported.paths["dash_overview"], "dash_overview").collect()
@@ -99,3 +113,18 @@ def test_member_level_plans_stay_in_the_jvm(spark, medium_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan, name
         assert _single_task_steps(plan) == [], name
+
+
+def test_segment_migration_counts_members_built_at_both_dates(spark, medium_dir):
+    from retainlens.operators import activity, cleaning
+
+    moves = queries.segment_migration(spark, medium_dir)
+    clean = cleaning.transactions_clean(queries.read_table(spark, medium_dir, "pos_transactions"))
+    accounts = queries.read_table(spark, medium_dir, "member_accounts")
+    before = activity.build_member_table(clean, accounts, queries.MIGRATION_FROM).select("member_id")
+    after = activity.build_member_table(clean, accounts, queries.AS_OF).select("member_id")
+    both = before.join(after, "member_id").count()
+    rows = moves.collect()
+    assert sum(r["members"] for r in rows) == both
+    names = {"Hibernating", "At Risk", "Potential", "Loyal", "Champions"}
+    assert {r["segment_before"] for r in rows} <= names and {r["segment_after"] for r in rows} <= names

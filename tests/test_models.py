@@ -132,3 +132,19 @@ def test_class_weights_balance_the_classes(spark):
     df = spark.createDataFrame([(0,)] * 6 + [(1,)] * 2, "churned int")
     w = churn_model.class_weights(df)
     assert w == {0: 8 / 12, 1: 8 / 4}
+
+
+def test_kmeans_segments_are_a_fixed_point_on_members(spark, medium_dir):
+    named, naming, centres = queries._kmeans_fit(spark, medium_dir)
+    z = segments.standardize(queries._members(spark, medium_dir).select(
+        "member_id", *segments.RFM_RAW_COLUMNS)).select("member_id", *segments.Z_COLUMNS)
+    assigned = named.select("member_id", "cluster").join(z, "member_id")
+    means = {r["cluster"]: [r[c] for c in segments.Z_COLUMNS] for r in assigned.groupBy("cluster")
+             .agg(*[F.avg(c).alias(c) for c in segments.Z_COLUMNS]).collect()}
+    assert len(means) == 5
+    for r in assigned.collect():
+        point = [r[c] for c in segments.Z_COLUMNS]
+        dist = {cid: sum((p - m) ** 2 for p, m in zip(point, centre)) for cid, centre in means.items()}
+        assert dist[r["cluster"]] <= min(dist.values()) * (1 + 1e-6) + 1e-12
+    order = [row["segment"] for row in naming.orderBy("mean_rfm", "cluster").collect()]
+    assert order == segments.SEGMENT_NAMES
