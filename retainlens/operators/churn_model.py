@@ -16,11 +16,16 @@ import math
 from fractions import Fraction
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainlens.functions import unit_hash
 from retainlens.operators.ranking import global_rank
+from retainlens.sources.files import new_version, resolve_read_path
 
 # Model features, in the order the classifier sees them.
 FEATURES = [
@@ -57,8 +62,6 @@ FROM __THIS__
 
 def feature_stages(features_col: str = "features") -> list:
     """Encoder, feature derivation and assembler stages (unfitted)."""
-    from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
-
     return [
         StringIndexer(inputCol="visit_frequency", outputCol="__band_index",
                       stringOrderType="alphabetAsc", handleInvalid="error"),
@@ -69,8 +72,6 @@ def feature_stages(features_col: str = "features") -> list:
 
 def churn_features(members_rfm: DataFrame) -> DataFrame:
     """The thirteen model features per member, in model order, with the label."""
-    from pyspark.ml import Pipeline
-
     encoder = Pipeline(stages=feature_stages()[:2]).fit(members_rfm)
     return encoder.transform(members_rfm).select("member_id", *FEATURES, "churned")
 
@@ -131,9 +132,6 @@ def fit_churn_model(train: DataFrame, classifier: str = "gbt", params: dict | No
     forest with balanced class weights). The training rows are cached while the
     iterative fit runs.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-
     data = train.withColumn("__label", F.col(label_col).cast("double"))
     if classifier == "gbt":
         settings = {**GBT_PARAMS, **(params or {})}
@@ -158,8 +156,6 @@ def fit_churn_model(train: DataFrame, classifier: str = "gbt", params: dict | No
 def churn_probability(model, members_rfm: DataFrame, keep: tuple[str, ...] = ("member_id",),
                       cutoff: float = 0.5) -> DataFrame:
     """Score members: ``churn_probability`` of class 1 and ``churn_predicted`` at ``cutoff``."""
-    from pyspark.ml.functions import vector_to_array
-
     scored = model.transform(members_rfm)
     p = vector_to_array(F.col("probability"))[1]
     return scored.select(*keep, p.alias("churn_probability")).withColumn(
@@ -172,19 +168,12 @@ def save_model(model, path: str) -> str:
 
     Loading ``path`` afterwards returns this copy; earlier copies are kept, not deleted.
     """
-    from retainlens.sources.files import new_version
-
     model.write().save(new_version(path))
     return path
 
 
 def load_model(path: str):
     """Load the newest pipeline saved under ``path`` by :func:`save_model`."""
-    from pyspark.ml import PipelineModel
-    from pyspark.sql import SparkSession
-
-    from retainlens.sources.files import resolve_read_path
-
     spark = SparkSession.getActiveSession()
     folder = resolve_read_path(spark, path, "train and save the churn model first")
     return PipelineModel.load(folder)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retainlens.functions import safe_divide
+from retainlens.functions import round_half_even, safe_divide
 
 # Revenue recovery: yearly value of a retained member and the assumed win-back rate.
 RETAINED_ANNUAL_VALUE = 130.0
@@ -137,8 +137,6 @@ def revenue_recovery(scored: DataFrame, annual_value: float = RETAINED_ANNUAL_VA
 
 def segment_summary(scored: DataFrame) -> DataFrame:
     """Per segment: members, churn rate and mean spend, both rounded half to even to 2 places."""
-    from retainlens.functions import round_half_even
-
     return (scored.groupBy("segment")
             .agg(F.count(F.lit(1)).alias("count"),
                  F.avg(F.col("churned").cast("double")).alias("__rate"),
