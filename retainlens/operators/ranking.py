@@ -96,12 +96,22 @@ def exact_percentiles(df: DataFrame, value_col: str, quantiles: Sequence[float],
     """
     values = df.select(value_col, tiebreak_col).where(F.col(value_col).isNotNull())
     ranked, n = global_rank(values, [value_col, tiebreak_col], "__pos")
+    return percentiles_from_rank(ranked, "__pos", value_col, n, quantiles, places)
+
+
+def percentiles_from_rank(ranked: DataFrame, rank_col: str, value_col: str, n: int,
+                          quantiles: Sequence[float], places: int = 6) -> list[float | None]:
+    """Interpolated percentiles read off an existing 1-based rank of ``value_col``.
+
+    Reuses the ordering another step already paid for; only the rows at the needed
+    positions are fetched.
+    """
     if n == 0:
         return [None for _ in quantiles]
     spans = interpolate_positions(n, quantiles)
     wanted = sorted({p + 1 for lo, hi, _ in spans for p in (lo, hi)})
-    at = {r["__pos"]: float(r[value_col]) for r in
-          ranked.where(F.col("__pos").isin(wanted)).select("__pos", value_col).collect()}
+    at = {r[rank_col]: float(r[value_col]) for r in
+          ranked.where(F.col(rank_col).isin(wanted)).select(rank_col, value_col).collect()}
     result = []
     for lo, hi, frac in spans:
         low, high = at[lo + 1], at[hi + 1]

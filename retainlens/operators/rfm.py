@@ -53,16 +53,20 @@ def ordinal_ranks(members: DataFrame) -> DataFrame:
     return ranked.select("member_id", "freq_rank", "spend_rank")
 
 
-def with_rfm_scores(members: DataFrame) -> DataFrame:
-    """All member columns plus R, F, M and RFM_Score (their sum, 3 to 15)."""
+def with_rfm_scores(members: DataFrame, keep_ranks: bool = False) -> DataFrame:
+    """All member columns plus R, F, M and RFM_Score (their sum, 3 to 15).
+
+    With ``keep_ranks`` the ordinal ``freq_rank`` and ``spend_rank`` stay on the rows,
+    so later steps (spend percentiles) can reuse the ordering.
+    """
     edges = recency_edges(members)
     ranked, n = with_ordinal_ranks(members)
     r = recency_score_expr(F.col("recency_days"), edges)
     f = quintile_from_rank("freq_rank", n)
     m = quintile_from_rank("spend_rank", n)
-    return (ranked.withColumn("R", r).withColumn("F", f).withColumn("M", m)
-            .withColumn("RFM_Score", (F.col("R") + F.col("F") + F.col("M")).cast("int"))
-            .drop("freq_rank", "spend_rank"))
+    scored = (ranked.withColumn("R", r).withColumn("F", f).withColumn("M", m)
+              .withColumn("RFM_Score", (F.col("R") + F.col("F") + F.col("M")).cast("int")))
+    return scored if keep_ranks else scored.drop("freq_rank", "spend_rank")
 
 
 def rfm_scores(members: DataFrame) -> DataFrame:

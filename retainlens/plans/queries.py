@@ -266,20 +266,21 @@ def engagement_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.engagement_audience(_scorecard(spark, data_dir))
 
 
-def _p85(scored: DataFrame) -> float | None:
-    return bands.spend_tier_cutoffs(scored)[1]
+def _scorecard_p85(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None]:
+    scored, _, p85 = scoring.scorecard_with_spend_cutoffs(_members(spark, data_dir))
+    return scored, p85
 
 
 def vip_audience(spark: SparkSession, data_dir: str, cutoff: float = 0.5) -> DataFrame:
     """Churners spending at least the 85th percentile of all members."""
-    scored = _scorecard(spark, data_dir)
-    return insights.vip_audience(scored, _p85(scored), cutoff)
+    scored, p85 = _scorecard_p85(spark, data_dir)
+    return insights.vip_audience(scored, p85, cutoff)
 
 
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap of the three campaign audiences."""
-    scored = _scorecard(spark, data_dir)
-    return insights.audience_overlap(scored, _p85(scored))
+    scored, p85 = _scorecard_p85(spark, data_dir)
+    return insights.audience_overlap(scored, p85)
 
 
 # ---------------------------------------------------------------- dashboard pages
@@ -303,14 +304,14 @@ def dash_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard page four: three campaign recommendations."""
-    scored = _scorecard(spark, data_dir)
-    return reports.dash_recommendations(scored, _p85(scored))
+    scored, p85 = _scorecard_p85(spark, data_dir)
+    return reports.dash_recommendations(scored, p85)
 
 
 def total_campaign_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total estimated impact of the three campaigns."""
-    scored = _scorecard(spark, data_dir)
-    return reports.total_campaign_opportunity(reports.dash_recommendations(scored, _p85(scored)))
+    scored, p85 = _scorecard_p85(spark, data_dir)
+    return reports.total_campaign_opportunity(reports.dash_recommendations(scored, p85))
 
 
 # ---------------------------------------------------------------- evaluation
