@@ -19,6 +19,7 @@ from retainlens.operators import activity, cleaning, churn_model, evaluation, in
 from retainlens.operators import bands, rfm, segments
 from retainlens.sources import (
     MEMBER_SCHEMA,
+    QUARANTINE_SCHEMA,
     SCORED_SCHEMA,
     read_member_table,
     read_table,
@@ -26,7 +27,7 @@ from retainlens.sources import (
     write_member_table,
     write_report_csv,
 )
-from retainlens.sources.files import new_version, read_report_csv
+from retainlens.sources.files import read_report_csv
 
 # Report tables: sort columns, then the ordering-only columns dropped before writing.
 REPORT_ORDER = {
@@ -65,6 +66,12 @@ def build_members_job(spark: SparkSession, data_dir: str, out_path: str,
     return write_member_table(members, out_path, fmt)
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Read the quarantine written by :func:`snapshot_members_job`."""
+    return read_member_table(spark, path, QUARANTINE_SCHEMA,
+                             missing_hint="run the member validation first")
+
+
 def snapshot_members_job(spark: SparkSession, data_dir: str, out_path: str,
                          quarantine_path: str | None = None, fmt: str = "parquet") -> str:
     """Validate the CRM export; write the member table and, if asked, the quarantine.
@@ -75,8 +82,7 @@ def snapshot_members_job(spark: SparkSession, data_dir: str, out_path: str,
     checked = checked.checkpoint(eager=True)
     write_member_table(cleaning.kept_members(checked), out_path, fmt)
     if quarantine_path:
-        rejected = cleaning.rejected_members(checked)
-        rejected.write.mode("errorifexists").parquet(new_version(quarantine_path))
+        write_member_table(cleaning.rejected_members(checked), quarantine_path)
     return out_path
 
 
@@ -160,6 +166,8 @@ REPORT_SCHEMAS = {
                       "avg_frequency double, avg_monetary double, credit_card_pct double, "
                       "revenue_at_risk double"),
     "dash_churn_drivers": "driver string, category string, churn_rate double",
+    "segment_summary": "segment string, count bigint, churn_rate double, avg_monetary double",
+    "model_report": "section string, metric string, value double",
     "dash_recommendations": ("priority int, action string, target_segment string, "
                              "target_count bigint, rationale string, est_revenue_impact double"),
 }

@@ -52,14 +52,27 @@ def _built_members(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
 
 # ---------------------------------------------------------------- validation
 
+def _validated_snapshot(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    work = new_work_dir(spark, "snapshot")
+    members = jobs.snapshot_members_job(spark, data_dir, f"{work}/members",
+                                        quarantine_path=f"{work}/quarantine")
+    return members, f"{work}/quarantine"
+
+
 def snapshot_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated member table from the CRM export, one current row per member."""
-    return _members(spark, data_dir)
+    """Validated member table from the CRM export, one current row per member.
+
+    Runs the validation job, which writes the member table and the quarantine, and
+    returns the member table as written.
+    """
+    members_path, _ = _validated_snapshot(spark, data_dir)
+    return read_member_table(spark, members_path, MEMBER_SCHEMA)
 
 
 def snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member codes of the CRM export that fail validation, with the first failed check."""
-    return cleaning.snapshot_quarantine(read_table(spark, data_dir, "member_snapshot"))
+    _, quarantine_path = _validated_snapshot(spark, data_dir)
+    return jobs.read_quarantine(spark, quarantine_path)
 
 
 def transactions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +99,15 @@ def member_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_member_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-column member table built from accounts and the receipt log."""
-    return _built_members(spark, data_dir)
+    """The ten-column member table built from accounts and the receipt log, as written."""
+    path = jobs.build_members_job(spark, data_dir, new_work_dir(spark, "members"))
+    return read_member_table(spark, path, MEMBER_SCHEMA)
+
+
+def _as_report(spark: SparkSession, page: DataFrame, name: str) -> DataFrame:
+    """Write a report table in report order and return it as read back."""
+    path = jobs.write_report(page, new_work_dir(spark, name), name)
+    return jobs.read_report(spark, path, name)
 
 
 def renewal_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,8 +247,9 @@ def scorecard_scored_members(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- insights
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-segment members, churn rate and mean spend."""
-    return insights.segment_summary(_scorecard(spark, data_dir))
+    """Per-segment members, churn rate and mean spend, written as a report table."""
+    return _as_report(spark, insights.segment_summary(_scorecard(spark, data_dir)),
+                      "segment_summary")
 
 
 def retention_lifts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,24 +309,24 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def dash_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard page one: six formatted headline metrics."""
     kpis = insights.member_kpis(_scorecard(spark, data_dir))
-    return reports.dash_overview(kpis).select("metric", "value")
+    return _as_report(spark, reports.dash_overview(kpis), "dash_overview")
 
 
 def dash_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard page two: segment profiles and revenue at risk."""
-    return reports.dash_segments(_scorecard(spark, data_dir))
+    return _as_report(spark, reports.dash_segments(_scorecard(spark, data_dir)), "dash_segments")
 
 
 def dash_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard page three: churn rate by driver."""
-    return reports.dash_churn_drivers(_scorecard(spark, data_dir)).select(
-        "driver", "category", "churn_rate")
+    return _as_report(spark, reports.dash_churn_drivers(_scorecard(spark, data_dir)),
+                      "dash_churn_drivers")
 
 
 def dash_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard page four: three campaign recommendations."""
     scored, p85 = _scorecard_p85(spark, data_dir)
-    return reports.dash_recommendations(scored, p85)
+    return _as_report(spark, reports.dash_recommendations(scored, p85), "dash_recommendations")
 
 
 def total_campaign_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,9 +376,11 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluation, class report and revenue estimate as (section, metric, value) rows."""
     scored = _scorecard(spark, data_dir)
     holdout = evaluation.hash_holdout(scored).checkpoint(eager=True)
-    return reports.model_report(evaluation.best_threshold(holdout), evaluation.roc_auc(holdout),
-                                evaluation.classification_report(holdout, _tuned(holdout)),
-                                insights.revenue_recovery(scored))
+    report = reports.model_report(evaluation.best_threshold(holdout), evaluation.roc_auc(holdout),
+                                  evaluation.classification_report(holdout, _tuned(holdout)),
+                                  insights.revenue_recovery(scored))
+    return _as_report(spark, report.withColumn("position", F.monotonically_increasing_id()),
+                      "model_report")
 
 
 # ---------------------------------------------------------------- segmentation (K-Means)

@@ -5,6 +5,7 @@ from retainlens.sources.schemas import (
     MEMBER_SCHEMA,
     MEMBER_SNAPSHOT_SCHEMA,
     POS_TRANSACTIONS_SCHEMA,
+    QUARANTINE_SCHEMA,
     RENEWALS_SCHEMA,
     SCORECARD_SCORED_SCHEMA,
     SCORED_SCHEMA,
@@ -24,7 +25,7 @@ from retainlens.sources.files import (
 
 __all__ = [
     "MEMBER_ACCOUNTS_SCHEMA", "MEMBER_SCHEMA", "MEMBER_SNAPSHOT_SCHEMA",
-    "POS_TRANSACTIONS_SCHEMA", "RENEWALS_SCHEMA", "SCORECARD_SCORED_SCHEMA",
+    "POS_TRANSACTIONS_SCHEMA", "QUARANTINE_SCHEMA", "RENEWALS_SCHEMA", "SCORECARD_SCORED_SCHEMA",
     "SCORED_SCHEMA", "STORES_SCHEMA", "read_table", "ScoredTableMissing",
     "read_member_csv", "read_member_table", "read_report_csv", "require_columns",
     "write_member_csv", "write_member_table", "write_report_csv",

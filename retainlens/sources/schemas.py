@@ -95,3 +95,8 @@ SCORECARD_SCORED_SCHEMA = _schema(
     ("cluster", IntegerType()), ("segment", StringType()),
     ("churn_probability", DoubleType()), ("churn_predicted", IntegerType()),
 )
+
+# Member codes rejected by the export validation, with the first failed check.
+QUARANTINE_SCHEMA = _schema(
+    ("member_id", StringType()), ("exported_at", TimestampNTZType()), ("reason", StringType()),
+)
