@@ -142,7 +142,7 @@ def _lloyd_finish(points: DataFrame, centres: list[tuple[float, ...]], z_cols: S
 
 def fit_kmeans(points: DataFrame, k: int = KMEANS_K, starts: int = KMEANS_STARTS,
                max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED,
-               z_cols: Sequence[str] = tuple(Z_COLUMNS), parallelism: int = 5,
+               z_cols: Sequence[str] = tuple(Z_COLUMNS), parallelism: int = 10,
                tol: float = 1e-4) -> tuple[list[tuple[float, ...]], float]:
     """Best-of-``starts`` MLlib K-Means centres (lowest training cost) and that cost.
 
