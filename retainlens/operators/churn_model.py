@@ -42,7 +42,7 @@ GBT_PARAMS = {"maxIter": 300, "maxDepth": 5, "stepSize": 0.05, "subsamplingRate"
               "seed": 42}
 
 # Balanced random forest: trees, depth and seed.
-FOREST_PARAMS = {"numTrees": 200, "maxDepth": 10, "seed": 42}
+FOREST_PARAMS = {"numTrees": 200, "maxDepth": 5, "seed": 42}
 
 # Stratified split: held-out share and seed.
 TEST_SHARE = 0.2
