@@ -128,3 +128,14 @@ def test_segment_migration_counts_members_built_at_both_dates(spark, medium_dir)
     assert sum(r["members"] for r in rows) == both
     names = {"Hibernating", "At Risk", "Potential", "Loyal", "Champions"}
     assert {r["segment_before"] for r in rows} <= names and {r["segment_after"] for r in rows} <= names
+
+
+def test_readers_skip_a_version_without_its_success_marker(spark):
+    path = new_work_dir(spark, "partial-test")
+    done = spark.createDataFrame([("M000001", None, 1, "high", 3, 40, 1.0, 1.0, "Gold", 0)], MEMBER_SCHEMA)
+    write_member_table(done, path)
+    jvm = spark.sparkContext._jvm
+    partial = jvm.org.apache.hadoop.fs.Path(f"{path}/version=99991231T000000000000-00000000")
+    partial.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(partial)
+    assert latest_version(spark, path).rsplit("/", 1)[1] != "version=99991231T000000000000-00000000"
+    assert [r["member_id"] for r in read_member_table(spark, path, MEMBER_SCHEMA).collect()] == ["M000001"]
