@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlens.llm import line_dedup, mixing, quality
+from retainlens.llm import line_dedup, mixing, near_dedup, quality
 from retainlens.sources.tables import read_table
 
 
@@ -33,3 +33,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.size("draws")).alias("taken"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to and whether it stays."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id", "kept")
