@@ -6,10 +6,13 @@ one row per document or hit, with digests in place of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlens.llm import line_dedup, mixing, near_dedup, quality
+from retainlens.llm import bpe, line_dedup, mixing, near_dedup, quality, token_store
+from retainlens.session import new_work_dir
 from retainlens.sources.tables import read_table
 
 
@@ -39,3 +42,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to and whether it stays."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def token_file_index(spark: SparkSession, data_dir: str,
+                     tokenizer_dir: str | None = None) -> DataFrame:
+    """Place, length and checksum of each document in token files written and read back."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    path = new_work_dir(spark, "tokens")
+    token_store.write_tokens(read_table(spark, data_dir, "documents"),
+                             os.path.join(folder, "byte_bpe_50k.json"), path, end_id=2)
+    return token_store.read_tokens(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str,
+                   tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    file = os.path.join(folder, "word_bpe_49k.json")
+    encoded = bpe.encode_documents(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"), file)
+    return bpe.decode_documents(encoded, file).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
