@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlens.llm import bpe, line_dedup, mixing, near_dedup, quality, token_store
+from retainlens.llm import (bpe, language, line_dedup, mixing, near_dedup, quality, token_store,
+                            top_k)
 from retainlens.session import new_work_dir
 from retainlens.sources.tables import read_table
 
@@ -65,3 +66,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str,
     return bpe.decode_documents(encoded, file).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    prototypes = language.language_prototypes(docs.where(~language.held_out()))
+    found = language.identify_languages(docs, prototypes)
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all vectors."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", top_k.quantised("embedding").alias("impacts"))
+    return top_k.top_k(vectors, vectors.where("vec_id % 20 = 0"))
