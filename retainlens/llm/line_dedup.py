@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retainlens.llm import textarrays as ta
+from retainlens.llm.seen_twice import maybe_repeated, repeat_filter
 from retainlens.llm.tables import stored
 
 FILTER_BITS = 26
-_SEGMENT_BITS = 16
 _FIRST, _SECOND = ta.byte_values(11), ta.byte_values(12)
 
 
@@ -37,12 +37,6 @@ def _line_keys(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, ...]:
             ta.range_hashes(data, begin, end, _SECOND))
 
 
-def _positions(keys: np.ndarray) -> np.ndarray:
-    """The two filter positions of each key."""
-    mask = np.uint64((1 << FILTER_BITS) - 1)
-    return np.stack([keys & mask, (keys >> np.uint64(FILTER_BITS)) & mask]).astype(np.int64)
-
-
 def _first_in_text(owner: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Marks one line for each distinct key of each text."""
     order = np.lexsort((second, first, owner))
@@ -54,60 +48,6 @@ def _first_in_text(owner: np.ndarray, first: np.ndarray, second: np.ndarray) ->
     return marks
 
 
-def _segments(seen: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The filled positions of a task's filters, one row for each non-empty segment."""
-    filled = np.flatnonzero(seen)
-    segment = filled >> _SEGMENT_BITS
-    low = (filled & ((1 << _SEGMENT_BITS) - 1)).astype("<u2")
-    twice = seen[filled] > 1
-    cuts = np.flatnonzero(np.diff(segment)) + 1
-    rows = [(int(segment[a]), low[a:b].tobytes(), low[a:b][twice[a:b]].tobytes())
-            for a, b in zip([0, *cuts], [*cuts, len(filled)]) if b > a]
-    if rows:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in
-             zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
-            ["segment", "once", "twice"])
-
-
-def repeat_filter(docs: DataFrame, min_chars: int = 1) -> np.ndarray:
-    """Bits of the filter for keys seen in two or more documents, packed into bytes."""
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << FILTER_BITS, np.uint8)
-        for batch in batches:
-            for part in ta.text_slices(batch):
-                owner, _, first, second = _line_keys(part["text"], min_chars)
-                places = _positions(first[_first_in_text(owner, first, second)])
-                for place in places:
-                    place, count = np.unique(place, return_counts=True)
-                    seen[place] = np.minimum(seen[place] + np.minimum(count, 2), 2)
-        yield from _segments(seen)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for segment, once, twice in zip(*(c.to_pylist() for c in batch.columns)):
-                seen = filters.setdefault(segment, np.zeros(1 << _SEGMENT_BITS, np.uint8))
-                place = np.frombuffer(once, "<u2")
-                seen[place] = np.minimum(seen[place] + 1, 2)
-                seen[np.frombuffer(twice, "<u2")] = 2
-        if filters:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(filters), pa.int32()),
-                 pa.array([np.packbits(seen > 1).tobytes() for seen in filters.values()],
-                          pa.binary())], ["segment", "bits"])
-
-    parts = (docs.select("text")
-             .mapInArrow(fill, "segment int, once binary, twice binary")
-             .repartition("segment").mapInArrow(merge, "segment int, bits binary"))
-    width = 1 << (_SEGMENT_BITS - 3)
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for row in parts.toLocalIterator():
-        bits[row.segment * width:(row.segment + 1) * width] = np.frombuffer(row.bits, np.uint8)
-    return bits
-
-
 def suspected_repeats(docs: DataFrame, bits: np.ndarray, min_chars: int = 1) -> DataFrame:
     """One row for each line whose key the filter holds; ``first`` marks one a document."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
@@ -117,9 +57,7 @@ def suspected_repeats(docs: DataFrame, bits: np.ndarray, min_chars: int = 1) ->
         for batch in batches:
             for part in ta.text_slices(batch):
                 owner, number, first, second = _line_keys(part["text"], min_chars)
-                low, high = _positions(first)
-                hit = (bits[low >> 3] >> (7 - (low & 7)) & bits[high >> 3] >> (7 - (high & 7))
-                       & 1).astype(bool)
+                hit = maybe_repeated(bits, first)
                 marks = _first_in_text(owner[hit], first[hit], second[hit])
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(pa.array(owner[hit])),
@@ -145,8 +83,13 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
     a document, also where rows or ids repeat or an id is null.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    lines = stored(suspected_repeats(docs, repeat_filter(docs, min_chars), min_chars),
-                   "suspected-lines")
+
+    def keys(texts: pa.Array) -> np.ndarray:
+        owner, _, first, second = _line_keys(texts, min_chars)
+        return first[_first_in_text(owner, first, second)]
+
+    bits = repeat_filter(docs, keys, FILTER_BITS)
+    lines = stored(suspected_repeats(docs, bits, min_chars), "suspected-lines")
     common = (lines.groupBy("key1", "key2").agg(F.count_if("first").alias("n"))
               .where(F.col("n") >= min_docs).select("key1", "key2"))
     dropped = (lines.join(common, ["key1", "key2"])

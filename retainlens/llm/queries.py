@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlens.llm import (bpe, language, line_dedup, mixing, near_dedup, quality, token_store,
-                            top_k)
+from retainlens.llm import (bpe, language, line_dedup, mixing, near_dedup, passage_dedup,
+                            quality, token_store, top_k)
 from retainlens.session import new_work_dir
 from retainlens.sources.tables import read_table
 
@@ -81,3 +81,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").select(
         "vec_id", top_k.quantised("embedding").alias("impacts"))
     return top_k.top_k(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that each document loses because earlier documents have the same passages."""
+    cut = passage_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -105,6 +105,14 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return hashes
 
 
+def window_hashes(data: np.ndarray, width: int, values: np.ndarray) -> np.ndarray:
+    """Hash of the ``width`` bytes from each position on, equal for equal bytes."""
+    terms = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * _power_table(_BASE, len(data)), out=terms[1:])
+    sums = terms[width:] - terms[:-width]
+    return mix(sums * _power_table(_INVERSE, len(sums)))
+
+
 def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bounds of all lines and each line's text number; an empty text has one empty line."""
     newlines = np.flatnonzero(data == 10)
