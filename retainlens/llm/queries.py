@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlens.llm import (bpe, language, line_dedup, mixing, near_dedup, passage_dedup,
+from retainlens.llm import (bpe, language, licenses, line_dedup, mixing, near_dedup, passage_dedup,
                             quality, token_store, top_k)
 from retainlens.session import new_work_dir
 from retainlens.sources.tables import read_table
@@ -88,3 +88,13 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = passage_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence families that each document's notices name."""
+    docs = read_table(spark, data_dir, "documents")
+    found = licenses.find_licenses(docs, licenses.train_notice_model(docs))
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"),
+                        F.array_sort(F.array_distinct("notices.family")).alias("families"),
+                        F.coalesce(F.array_max("notices.probability"), F.lit(0.0))
+                        .alias("probability"))

@@ -78,11 +78,12 @@ def flat_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """First and past-the-end positions of all words; no word crosses a text boundary."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    space = SPACE[data]
+    space = separators[data]
     breaks = np.ones(len(data) + 1, bool)
     breaks[1:-1] = space[:-1] | space[1:]
     breaks[offsets] = True
