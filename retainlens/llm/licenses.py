@@ -70,7 +70,7 @@ OTHER_SENTENCES = (
     "The Apache helicopter was released in 1984.",
     "All rights reserved.",
 )
-SAMPLE_PARAGRAPHS = 2000
+SAMPLE_PARAGRAPHS = 500
 _BUCKETS = 1 << 18
 _NGRAMS = 3
 _SEPARATOR = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])

@@ -59,7 +59,12 @@ def anchors(texts: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def _shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
+    """Length of the common prefix, of which ``known`` bytes are known to agree."""
     end = min(len(a), len(b))
+    if a[known:end] == b[known:end]:
+        return end
+    while a[known:known + 8] == b[known:known + 8]:
+        known += 8
     while known < end and a[known] == b[known]:
         known += 1
     return known
