@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,17 +88,18 @@ class Run:
         places = [items[key] for key in ordered]
         used, number = np.unique(np.array([p for at in places for p in at[::2]], np.int64),
                                  return_inverse=True)
-        self.packed = pickle.dumps((
+        self.packed = zstandard.compress(pickle.dumps((
             bytes(shared), bytes(map(len, rests)), b"".join(rests),
             bytes(len(left) for _, left in ordered), b"".join(left for _, left in ordered),
             np.array([len(at) // 2 for at in places], np.uint32), number.astype(np.uint32),
             np.array([p for at in places for p in at[1::2]], np.uint32),
-            [docs[at] for at in used.tolist()]), protocol=5)
+            [docs[at] for at in used.tolist()]), protocol=5), 1)
 
 
 def read_run(packed: bytes) -> Iterator[tuple[bytes, int, bytes, list[tuple], list[int]]]:
     """(suffix, prefix shared with the one before, text before the anchor, docs, places)."""
-    shared, sizes, rests, left_sizes, lefts, counts, number, places, docs = pickle.loads(packed)
+    shared, sizes, rests, left_sizes, lefts, counts, number, places, docs = pickle.loads(
+        zstandard.decompress(packed))
     at = left_at = place_at = 0
     suffix = b""
     numbers, places = number.tolist(), places.tolist()
