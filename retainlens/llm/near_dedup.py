@@ -206,13 +206,16 @@ def _other_pairs(open_: DataFrame, sets: DataFrame, similarity: float) -> DataFr
 
     close = (sets.join(open_.select("set_key").distinct(), "set_key", "left_semi")
              .mapInArrow(sketches, "set_key long, long_sketch array<long>"))
-    placed = stored(open_.join(close, "set_key"), "long-sketches")
+    own = open_.groupBy("set_key").agg(F.collect_list("bucket").alias("shared"))
+    placed = stored(open_.join(close, "set_key").join(own, "set_key"), "long-sketches")
     x, y = placed.alias("x"), placed.alias("y")
     limit = _sketch_limit(similarity, LONG_SAMPLES, LONG_SKETCH_WORDS)
     return (x.join(y, (F.col("x.bucket") == F.col("y.bucket"))
                    & (F.col("x.component") < F.col("y.component"))
                    & (_sketch_distance("x.sketch", "y.sketch") <= _sketch_limit(similarity))
-                   & (_sketch_distance("x.long_sketch", "y.long_sketch") <= limit))
+                   & (_sketch_distance("x.long_sketch", "y.long_sketch") <= limit)
+                   # a pair that shares several buckets comes from the first one only
+                   & (F.col("x.bucket") == F.array_min(F.array_intersect("x.shared", "y.shared"))))
             .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
 
 
