@@ -35,10 +35,13 @@ SNAPSHOT_REJECT_REASONS = ["conflict", "null", "bad_band", "bad_tier", "bad_flag
 def _latest_snapshot_rows(snapshot: DataFrame) -> DataFrame:
     """Per normalized code: the latest export time, its distinct row count and one row.
 
-    Exact repeats are removed first; two aggregations with partial (map-side)
+    Repeats are removed first, also those that differ only in case or white space; two aggregations with partial (map-side)
     combining then pick the latest export, so a code with many exports stays cheap.
     """
-    distinct_rows = snapshot.dropDuplicates()
+    distinct_rows = snapshot.withColumns({
+        "member_code": normalize_code("member_code"),
+        "visit_frequency": normalize_label("visit_frequency"),
+        "member_tier": normalize_label("member_tier")}).dropDuplicates()
     per_export = (distinct_rows
                   .withColumn("member_id", normalize_code("member_code"))
                   .groupBy("member_id", "exported_at")

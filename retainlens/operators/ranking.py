@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,31 +77,30 @@ def interpolate_positions(n: int, quantiles: Sequence[float]) -> list[tuple[int,
     """Zero-based (lower, upper, fraction) positions of each quantile among n sorted values."""
     out = []
     for q in quantiles:
-        pos = (n - 1) * q
+        pos = (n - 1) * Fraction(str(q))
         lo = math.floor(pos)
         hi = math.ceil(pos)
-        out.append((lo, hi, pos - lo))
+        out.append((lo, hi, float(pos - lo)))
     return out
 
 
 def exact_percentiles(df: DataFrame, value_col: str, quantiles: Sequence[float],
-                      tiebreak_col: str, places: int = 6) -> list[float | None]:
+                      tiebreak_col: str) -> list[float | None]:
     """Exact linearly interpolated percentiles of ``value_col`` at ``quantiles``.
 
     The value at zero-based position (n-1)q of the ascending order, interpolated
     between the two neighbouring positions. Rows are ranked by (value, tiebreak) with
     :func:`global_rank` and only the rows at the needed positions are fetched, so
-    the work is one balanced shuffle whatever the number of distinct values. Results
-    are rounded to ``places`` decimals so that the last bit does not depend on the
-    order of floating-point operations. Nulls in ``value_col`` are ignored.
+    the work is one balanced shuffle whatever the number of distinct values. Positions
+    are exact fractions and results are not rounded. Nulls in ``value_col`` are ignored.
     """
     values = df.select(value_col, tiebreak_col).where(F.col(value_col).isNotNull())
     ranked, n = global_rank(values, [value_col, tiebreak_col], "__pos")
-    return percentiles_from_rank(ranked, "__pos", value_col, n, quantiles, places)
+    return percentiles_from_rank(ranked, "__pos", value_col, n, quantiles)
 
 
 def percentiles_from_rank(ranked: DataFrame, rank_col: str, value_col: str, n: int,
-                          quantiles: Sequence[float], places: int = 6) -> list[float | None]:
+                          quantiles: Sequence[float]) -> list[float | None]:
     """Interpolated percentiles read off an existing 1-based rank of ``value_col``.
 
     Reuses the ordering another step already paid for; only the rows at the needed
@@ -115,8 +115,7 @@ def percentiles_from_rank(ranked: DataFrame, rank_col: str, value_col: str, n: i
     result = []
     for lo, hi, frac in spans:
         low, high = at[lo + 1], at[hi + 1]
-        value = low if hi == lo else low + (high - low) * frac
-        result.append(round(value, places))
+        result.append(low if hi == lo else low + (high - low) * frac)
     return result
 
 

@@ -31,10 +31,12 @@ def recency_score_expr(recency: Column, edges: Sequence[float | None]) -> Column
     """R = 5 - number of edges strictly below the recency (a value on an edge stays lower)."""
     below = [F.when(recency > F.lit(float(e)), F.lit(1)).otherwise(F.lit(0))
              for e in edges if e is not None]
+    if not below:
+        return F.lit(None).cast("int")
     total = below[0]
     for b in below[1:]:
         total = total + b
-    return (F.lit(len(below) + 1) - total).cast("int") if below else F.lit(None).cast("int")
+    return (F.lit(len(below) + 1) - total).cast("int")
 
 
 def with_ordinal_ranks(members: DataFrame, id_col: str = "member_id",

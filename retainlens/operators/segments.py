@@ -47,6 +47,7 @@ KMEANS_K = 5
 KMEANS_STARTS = 10
 KMEANS_MAX_ITER = 300
 KMEANS_SEED = 42
+FIT_PARTITIONS = 64
 
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
@@ -125,8 +126,11 @@ def name_segments(assigned: DataFrame, names: Sequence[str] = tuple(SEGMENT_NAME
 
 
 def _lloyd_finish(points: DataFrame, centres: list[tuple[float, ...]], z_cols: Sequence[str],
-                  max_steps: int = 100) -> list[tuple[float, ...]]:
-    """Exact Lloyd steps until the centres are the means of their nearest members."""
+                  max_steps: int = 10_000) -> list[tuple[float, ...]]:
+    """Exact Lloyd steps until the centres are the means of their nearest members.
+
+    Raises if that takes more than ``max_steps``, so no unfinished centres are returned.
+    """
     for _ in range(max_steps):
         assigned = assign_nearest(points, centres, z_cols, "__c")
         rows = (assigned.groupBy("__c").agg(*[F.avg(c).alias(c) for c in z_cols]).collect())
@@ -137,7 +141,7 @@ def _lloyd_finish(points: DataFrame, centres: list[tuple[float, ...]], z_cols: S
                for old, new in zip(centres, updated) for a, b in zip(old, new)):
             return updated
         centres = updated
-    return centres
+    raise RuntimeError(f"K-Means centres still move after {max_steps} steps")
 
 
 def fit_kmeans(points: DataFrame, k: int = KMEANS_K, starts: int = KMEANS_STARTS,
@@ -150,6 +154,9 @@ def fit_kmeans(points: DataFrame, k: int = KMEANS_K, starts: int = KMEANS_STARTS
     when its centres move less than ``tol``. The best start is then finished with
     exact Lloyd steps, so the result is a fixed point whatever the tolerance.
     """
+    # starts pick members by position, so the same members must always lie the same way
+    if "member_id" in points.columns:
+        points = points.repartition(FIT_PARTITIONS, "member_id").sortWithinPartitions("member_id")
     vectors = (VectorAssembler(inputCols=list(z_cols), outputCol="__features")
                .transform(points.select(*z_cols)).select("__features")
                .persist(StorageLevel.MEMORY_AND_DISK))
@@ -164,7 +171,7 @@ def fit_kmeans(points: DataFrame, k: int = KMEANS_K, starts: int = KMEANS_STARTS
     finally:
         vectors.unpersist()
     best_cost, best_centres = min(fits, key=lambda f: f[0])
-    centres = _lloyd_finish(points, best_centres, z_cols)
+    centres = _lloyd_finish(points, sorted(best_centres), z_cols)
     return centres, best_cost
 
 

@@ -27,7 +27,11 @@ def build_session(master: str | None = None, app_name: str = "retainlens",
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    if (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.master.startswith("local")):
+        checkpoint_root(session)
+    return session
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from retainlens.operators import bands, evaluation, insights, segments
+from retainlens.operators import bands, evaluation, insights, ranking, rfm, segments
 from retainlens.sources import MEMBER_SCHEMA
 
 
@@ -79,3 +80,19 @@ def test_zero_sized_campaign_keeps_its_row(spark):
     recs = reports.dash_recommendations(scored, 10.0).orderBy("priority").collect()
     assert [r["target_count"] for r in recs] == [0, 0, 0]
     assert [r["est_revenue_impact"] for r in recs] == [0.0, 0.0, 0.0]
+
+
+def test_kmeans_finish_raises_when_unfinished(spark):
+    points = spark.createDataFrame([(0.0,), (1.0,), (9.0,)], "z double")
+    with pytest.raises(RuntimeError):
+        segments._lloyd_finish(points, [(0.0,), (1.0,)], ["z"], max_steps=1)
+
+
+def test_recency_score_without_members_is_null(spark):
+    score = rfm.recency_score_expr(F.lit(3), [None] * 4)
+    assert spark.range(1).select(score.alias("r")).first().r is None
+
+
+def test_percentiles_are_not_rounded(spark):
+    rows = spark.createDataFrame([(0, 0.0), (1, 1e-8)], "id long, v double")
+    assert ranking.exact_percentiles(rows, "v", [0.5], "id") == [5e-9]
