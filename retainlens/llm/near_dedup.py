@@ -6,8 +6,8 @@ of bits in which two sketches differ estimates the similarity of the documents c
 when it is high. Proposals whose sketches differ too much are dropped, the others are
 checked on the full shingle sets. Equal sets count once throughout. Within a bucket each
 set is compared with one leader at a time; only what stays unconnected after a few leaders
-is compared further, by longer sketches, so a large group of copies never turns into all
-of its pairs.
+is compared further, and only with sets that share one of its rarest shingles. So neither a
+large group of copies nor the many pages of one template turn into all of their pairs.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ from retainlens.llm.tables import stored
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 3
 SAMPLES, SKETCH_WORDS = BANDS * ROWS, 8
-LONG_SAMPLES, LONG_SKETCH_WORDS = 1024, 64
 LEADER_ROUNDS = 2
+COUNTERS = 1 << 20
+BEFORE = 8
 
 _rng = np.random.default_rng(5)
-_MULTIPLIERS = _rng.integers(1, 1 << 63, LONG_SAMPLES, dtype=np.uint64) * 2 + 1
+_MULTIPLIERS = _rng.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * 2 + 1
 _PLACES = _rng.integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * 2 + 1
 _LETTERS = ta.byte_values(21, skip_space=True)
 
@@ -63,17 +64,17 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             np.fromiter(map(len, found), np.int64, len(found)))
 
 
-def _min_hashes(hashes: np.ndarray, starts: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
+def _min_hashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """One row of samples for each non-empty set."""
-    found = np.empty((samples, len(starts)), np.uint64)
+    found = np.empty((SAMPLES, len(starts)), np.uint64)
     for row, factor in zip(found, _MULTIPLIERS):
         np.minimum.reduceat(hashes * factor, starts, out=row)
     return found.T
 
 
-def _odd_sketches(samples: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+def _odd_sketches(samples: np.ndarray) -> np.ndarray:
     """Parity bitmaps: each sample flips the bit that it is hashed to."""
-    bits = 64 * words
+    bits = 64 * SKETCH_WORDS
     numbered = samples + np.arange(samples.shape[1], dtype=np.uint64)
     place = (ta.mix(numbered) % np.uint64(bits)).astype(np.int64)
     row = np.arange(len(samples))[:, None] * bits
@@ -125,14 +126,14 @@ def _sketch_distance(a: str, b: str) -> Column:
                        lambda total, n: total + n)
 
 
-def _sketch_limit(similarity: float, samples: int = SAMPLES, words: int = SKETCH_WORDS) -> int:
+def _sketch_limit(similarity: float) -> int:
     """Sketch bits in which sets of this similarity practically never differ.
 
     Each unequal sample flips a bit in both sketches, some of them twice. The limit allows
     for 4.5 standard deviations more unequal samples than expected.
     """
-    unequal = samples * (1 - similarity) + 4.5 * np.sqrt(samples * similarity * (1 - similarity))
-    bits = 64 * words
+    unequal = SAMPLES * (1 - similarity) + 4.5 * np.sqrt(SAMPLES * similarity * (1 - similarity))
+    bits = 64 * SKETCH_WORDS
     return int(bits / 2 * (1 - (1 - 2 / bits) ** (2 * unequal)))
 
 
@@ -189,33 +190,83 @@ def _leader_pairs(open_: DataFrame, turn: int, similarity: float) -> DataFrame:
     return near.groupBy(F.col("set_key").alias("a")).agg(F.min_by("b", "distance").alias("b"))
 
 
-def _other_pairs(open_: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of a bucket that lie in different components and have alike sketches."""
+def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each set: enough that alike sets share one of them.
 
-    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``sets`` has set_key, component, sketch and shingles. With all shingles in one order, the
+    rarest first, two sets linked at ``similarity`` share a shingle that is among the first
+    size - ceil(similarity * size) + 1 of the larger set and, where ``indexed``, among still
+    fewer of the smaller one. ``rest`` counts the set's shingles from this one on, ``before``
+    has the last few rows' shingles before it. Shingles are counted by hash range, which
+    changes how rare they seem but loses no pair.
+    """
+    percent = round(100 * similarity)
+
+    def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, ...]]:
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                lists = part["shingles"]
-                hashes = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-                starts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
-                samples = _min_hashes(hashes, starts, LONG_SAMPLES)
-                yield pa.RecordBatch.from_arrays(
-                    [part["set_key"], _lists(_odd_sketches(samples, LONG_SKETCH_WORDS))],
-                    ["set_key", "long_sketch"])
-
-    close = (sets.join(open_.select("set_key").distinct(), "set_key", "left_semi")
-             .mapInArrow(sketches, "set_key long, long_sketch array<long>"))
-    own = open_.groupBy("set_key").agg(F.collect_list("bucket").alias("shared"))
-    placed = stored(open_.join(close, "set_key").join(own, "set_key"), "long-sketches")
-    x, y = placed.alias("x"), placed.alias("y")
-    limit = _sketch_limit(similarity, LONG_SAMPLES, LONG_SKETCH_WORDS)
-    return (x.join(y, (F.col("x.bucket") == F.col("y.bucket"))
-                   & (F.col("x.component") < F.col("y.component"))
+                sizes = np.diff(part["shingles"].offsets.to_numpy()).astype(np.int64)
+                hashes = part["shingles"].flatten().to_numpy(zero_copy_only=False)
+                yield part, sizes, hashes, hashes & (COUNTERS - 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for *_, place in flat(batches):
+            total += np.bincount(place, minlength=COUNTERS)
+        filled = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(total[filled])],
+                                         ["place", "n"])
+
+    counted = (sets.select("shingles").mapInArrow(count, "place long, n long")
+               .groupBy("place").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["place"].to_numpy()] = counted["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sizes, hashes, place in flat(batches):
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            seen = shared.value[place]
+            order = np.lexsort((hashes, seen, owner))
+            size = sizes[owner]
+            at = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+            wanted = np.flatnonzero((at <= size + -percent * size // 100) & (seen[order] > 1))
+            size, at, owner, found = size[wanted], at[wanted], owner[wanted], hashes[order[wanted]]
+            indexed = at <= size + -2 * percent * size // (100 + percent)
+            near = np.arange(len(found))[:, None] - np.arange(1, BEFORE + 1)
+            own = near >= np.searchsorted(owner, owner)[:, None]
+            before = pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(own.sum(axis=1))).astype(np.int32)),
+                pa.array(found[near[own]]))
+            owner = pa.array(owner)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), part["set_key"].take(owner), part["component"].take(owner),
+                 part["sketch"].take(owner), pa.array(size), pa.array(size - at),
+                 pa.array(indexed), before],
+                ["shingle", "set_key", "component", "sketch", "size", "rest", "indexed", "before"])
+
+    return sets.select("set_key", "component", "sketch", "shingles").mapInArrow(
+        rarest, "shingle long, set_key long, component long, sketch array<long>, size long, "
+                "rest long, indexed boolean, before array<long>")
+
+
+def _other_pairs(open_: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs in different components that share a rare shingle and have alike sketches."""
+    left = open_.select("set_key", "component", "sketch").distinct()
+    rare = stored(_rare_shingles(stored(sets.join(left, "set_key"), "open-sets"), similarity),
+                  "rare-shingles")
+    percent = round(100 * similarity)
+    x, y = rare.alias("x"), rare.where("indexed").alias("y")
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle"))
+                   & (F.col("x.component") != F.col("y.component"))
+                   & (F.struct("y.size", "y.set_key") < F.struct("x.size", "x.set_key"))
+                   # rarer shingles are not shared, so the rest must hold the whole overlap
+                   & ((100 + percent) * F.least("x.rest", "y.rest")
+                      >= percent * (F.col("x.size") + F.col("y.size")))
                    & (_sketch_distance("x.sketch", "y.sketch") <= _sketch_limit(similarity))
-                   & (_sketch_distance("x.long_sketch", "y.long_sketch") <= limit)
-                   # a pair that shares several buckets comes from the first one only
-                   & (F.col("x.bucket") == F.array_min(F.array_intersect("x.shared", "y.shared"))))
+                   # most pairs that share several shingles come from the first one only
+                   & ~F.arrays_overlap("x.before", "y.before"))
             .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
 
 

@@ -7,6 +7,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from retainlens.llm import (bpe, language, licenses, line_dedup, mixing, near_dedup, passage_dedup,
@@ -64,6 +65,27 @@ def test_near_duplicates_match_all_pairs(docs, rows):
         d: (len(s), component[d], component[d] == d) for d, s in sets.items()}
 
 
+def test_pages_of_one_template_are_not_paired_by_it(spark):
+    template = _text(30, 700).split()
+    texts = []
+    for at in range(60):
+        own = [f"own{at}x{n}" for n in range(150 if at % 2 else 240)]
+        texts.append(" ".join(template + own))
+    texts.append(texts[0] + " end")
+    pages = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hashes, counts = near_dedup.shingles(pa.array(texts))
+    sets = [(at, at, [0] * near_dedup.SKETCH_WORDS, part.view(np.int64).tolist())
+            for at, part in enumerate(np.split(hashes, np.cumsum(counts)[:-1]))]
+    rare = near_dedup._rare_shingles(spark.createDataFrame(
+        sets, "set_key long, component long, sketch array<long>, shingles array<long>"), 0.75)
+    indexed = {(r.shingle, r.set_key) for r in rare.where("indexed").collect()}
+    meet = {(r.set_key, key) for r in rare.collect() for shingle, key in indexed
+            if shingle == r.shingle and key != r.set_key}
+    assert meet == {(0, 60), (60, 0)}
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(pages).collect()}
+    assert found == {at: at % 60 for at in range(61)}
+
+
 def test_common_lines_match_a_count_of_lines(docs, rows):
     def key(line):
         return line.strip(" \t\n\x0b\x0c\r").lower()
