@@ -101,9 +101,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     part, and shorter vectors count as filled up with zeros. A query's own id is no
     candidate. Returns query_id, rank from 1, vec_id and score; equal scores go to the
     smaller vec_id, and with fewer than ``k`` candidates all are returned.
+
+    A vec_id counts once on each side. If its rows differ, the least array of impacts
+    stands for it.
     """
-    index = _tiles(vectors.where("impacts IS NOT NULL").select("vec_id", "impacts"), "index")
-    asked = _tiles(queries.where("impacts IS NOT NULL").select("vec_id", "impacts"), "queries")
+    index, asked = (_tiles(side.where("impacts IS NOT NULL").groupBy("vec_id")
+                           .agg(F.min("impacts").alias("impacts")), name)
+                    for side, name in ((vectors, "index"), (queries, "queries")))
     # every tile of queries meets every tile of the index in a task of its own
     tiles = [row.tile for row in index.select("tile").collect()]
     pairs = (asked.select(F.struct("ids", "dims", "impacts").alias("q"),

@@ -190,6 +190,16 @@ def test_top_k_matches_all_inner_products(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_top_k_counts_repeated_vectors_once(spark):
+    rng = np.random.default_rng(9)
+    table = spark.createDataFrame([(at, rng.integers(-50, 50, 8).tolist()) for at in range(60)],
+                                  "vec_id long, impacts array<long>")
+    once = top_k.top_k(table, table.where("vec_id < 5"), k=20).collect()
+    twice = table.union(table).union(table)
+    found = top_k.top_k(twice, twice.where("vec_id < 5"), k=20).collect()
+    assert len(once) == 100 and sorted(found) == sorted(once)
+
+
 def test_language_is_right_on_held_out_documents(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     prototypes = language.language_prototypes(table.where(~language.held_out()))
