@@ -27,11 +27,17 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    dropped = (near_dedup.near_duplicates(docs).where(~F.col("kept"))
-               .select(F.col("doc_id").alias("_id"), "text_key").distinct())
-    return docs.join(dropped.hint("shuffle_hash"), (docs["doc_id"] == dropped["_id"])
-                     & (F.xxhash64(docs["text"]) == dropped["text_key"]), "left_anti")
+    """Keeps one document of each group of near-duplicates.
+
+    The least doc_id stays, one without an id only if no other has one. Rows that repeat
+    both doc_id and text count as one document, of which any row stays.
+    """
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id",
+                                             F.xxhash64("text").alias("text_key")))
+    groups = near_dedup.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.dropDuplicates(["_key"]).join(
+        dropped.hint("shuffle_hash"), "_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from retainlens.llm import (bpe, language, licenses, line_dedup, mixing, near_dedup, passage_dedup,
                             quality, token_store, top_k)
 
@@ -86,6 +87,16 @@ def test_pages_of_one_template_are_not_paired_by_it(spark):
     assert found == {at: at % 60 for at in range(61)}
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    base, other = _text(40, 120), _text(41, 120)
+    rows = 2 * [(1, base), (2, base + " kat"), (None, base), (None, other), (3, None)]
+    rows += [(1, base + " lot"), (None, other + " kat")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, table, "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:50]) for r in kept) == sorted(
+        [(1, base[:50]), (0, other[:50]), (3, "")])
+
+
 def test_common_lines_match_a_count_of_lines(docs, rows):
     def key(line):
         return line.strip(" \t\n\x0b\x0c\r").lower()
