@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+#: Letters of scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, Tai, kana,
+#: Bopomofo and Han.
+UNSPACED = (r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u1950-\u19DF\u1A20-\u1AAF\u3005-\u3007"
+            r"\u3040-\u312F\u31A0-\u31BF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uA9E0-\uA9FF"
+            r"\uAA60-\uAADF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]")
 
 #: Rule name -> failure condition over the measurements; a rule's bit is its position here.
 RULES: dict[str, Callable[[], Column]] = {
@@ -22,7 +27,8 @@ RULES: dict[str, Callable[[], Column]] = {
     "many_symbols": lambda: 100 * F.col("n_symbols") > 10 * F.col("n_words"),
     "repeated_lines": lambda: 100 * F.col("n_dup_lines") > 50 * F.col("n_text_lines"),
     "odd_word_length": lambda: ((F.col("word_chars") < 2 * F.col("n_words"))
-                                | (F.col("word_chars") > 15 * F.col("n_words"))),
+                                | (F.col("word_chars") > 15 * (F.col("n_words")
+                                                               + F.col("_unspaced")))),
 }
 BASE_RULES = ("too_few_words", "repeated_phrases")
 
@@ -70,7 +76,9 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     A word is a run of characters other than ASCII white space. Lines count if they hold
     a word; ``n_dup_lines`` are those equal to an earlier one. A null or empty text has
     no words and fails ``too_few_words`` only. Input columns named like the added ones are
-    replaced. Windows are told apart by 64-bit hashes within one document.
+    replaced. Windows are told apart by 64-bit hashes within one document. For the upper
+    bound of ``odd_word_length``, each letter of a script that puts no spaces between words
+    counts as a word of its own.
     """
     docs = docs.drop(*MEASURES, "failed_rules")
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -90,9 +98,14 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
                     "n_text_lines": F.col("_lines.n_text_lines").cast("long"),
                     "n_dup_lines": F.col("_lines.n_dup_lines").cast("long"),
                     "n_repeat_words": F.col("_words.n_repeat_words").cast("long")})
-                .drop("_words", "_lines"))
+                .drop("_words", "_lines")
+                # only long words need the count
+                .withColumn("_unspaced", F.when(
+                    F.col("word_chars") > 15 * F.col("n_words"),
+                    F.length(text) - F.length(F.regexp_replace(text, UNSPACED, ""))).otherwise(0)))
     bits = [F.when(rule(), 1 << bit).otherwise(0) for bit, rule in enumerate(RULES.values())]
-    return measured.withColumn("failed_rules", sum(bits[1:], bits[0]).cast("long"))
+    return measured.withColumn("failed_rules", sum(bits[1:], bits[0]).cast("long")).drop(
+        "_unspaced")
 
 
 def policy_mask(rules: tuple[str, ...]) -> int:

@@ -161,6 +161,18 @@ def test_quality_measurements_and_ablations(docs, rows):
     assert failed["too_few_words"] == sum(r.n_words < 50 for r in found.values())
 
 
+def test_long_words_are_odd_only_in_scripts_with_spaces(spark):
+    letters = [chr(0x4E00 + at) for at in range(2000)]
+    rng = np.random.default_rng(8)
+    chinese = "\n".join("，".join("".join(rng.choice(letters, 12)) for _ in range(30)) + "。"
+                        for _ in range(60))
+    joined = " ".join(_text(at, 8).replace(" ", "") for at in range(60))
+    ledger = quality.rule_ledger(spark.createDataFrame(
+        [(0, chinese), (1, joined)], "doc_id long, text string"))
+    assert {r.doc_id: r.failed_rules for r in ledger.collect()} == {
+        0: 0, 1: quality.policy_mask(("odd_word_length",))}
+
+
 def test_token_files_and_bpe_match_the_tokenizers_library(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
