@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlens.llm import (bpe, language, licenses, line_dedup, mixing, near_dedup, passage_dedup,
-                            quality, token_store, top_k)
+from retainlens.llm import (bpe, language, licenses, line_dedup, merkle, mixing, near_dedup,
+                            passage_dedup, quality, token_counts, token_links, token_store, top_k)
 from retainlens.session import new_work_dir
 from retainlens.sources.tables import read_table
 
@@ -98,3 +98,43 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.array_sort(F.array_distinct("notices.family")).alias("families"),
                         F.coalesce(F.array_max("notices.probability"), F.lit(0.0))
                         .alias("probability"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf and proof in the dataset's Merkle tree, and a check of both.
+
+    The check plays a changed copy: in a seventh of the documents, chosen by doc_id, n_chars
+    is one higher. Their leaves no longer lead to the root.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, data_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    copied = [F.col("n_chars") + 1 if name == "n_chars" else name for name in fields]
+    leaves = docs.select("doc_id", "lang", merkle.row_digest(fields).alias("leaf"),
+                         F.when(changed, merkle.row_digest(copied)).alias("changed_leaf"))
+    manifest = merkle.merkle_manifest(leaves, group="lang", order="doc_id").withColumn(
+        "folded_root", merkle.folded(F.coalesce("changed_leaf", "leaf"), "proof"))
+    return manifest.select("doc_id", "leaf", "subroot", "root",
+                           merkle.proof_digest("proof").alias("proof_sha256"), "folded_root",
+                           (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def token_counts_per_document(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None,
+                              limit: int = 2048) -> DataFrame:
+    """Tokens of every document and whether they exceed a context of ``limit`` tokens."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_counts.count_tokens(docs, os.path.join(folder, "word_bpe_49k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens",
+                          (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str,
+                        tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies cover each document, and how usual their links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return token_links.align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"),
+                                    os.path.join(folder, "piece_bpe_32k.model")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
