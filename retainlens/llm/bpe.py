@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding of texts with a published word-level vocabulary.
 
-Texts are normalized and cut into words, and each distinct word is encoded once per
-worker. New words are merged together: their symbols lie in one flat array, every round
+Texts are normalized and cut into words, and a task encodes each distinct word once while
+its cache has room. New words are merged together: their symbols lie in one flat array, every round
 joins each word's lowest-ranked pair, and ranks are found by binary search over the sorted
 pair keys. Only pairs next to a merge are looked up again.
 """
@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 
 from retainlens.llm import textarrays as ta
 
-CACHED_WORDS = 1_000_000
+#: Memory for the words that a task has encoded, and what a word takes besides its characters.
+CACHE_BYTES = 48 << 20
+_ENTRY_BYTES = 200
 _NO_RANK = np.iinfo(np.int32).max
 _WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -60,7 +62,12 @@ class WordBpe:
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         names = {at: name for name, at in [*vocabulary.items(), *self.special.items()]}
         self.names = [names.get(at, "").encode() for at in range(self.size)]
+        self.forget_words()
+
+    def forget_words(self) -> None:
+        """Empties the cache, so that an idle worker does not hold its memory."""
         self.cache: dict[str, bytes] = {}
+        self.cached_bytes = 0
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) * self.size + right
@@ -126,10 +133,12 @@ class WordBpe:
                    for part in (self.split.split(text) if "<|" in text else (text,))]
                   for text in texts]
         new = {word for parts in pieces for _, words in parts if words for word in words}
-        new.difference_update(self.cache)
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache.clear()
-            new = {word for parts in pieces for _, words in parts if words for word in words}
+        used, new = new, new.difference(self.cache)
+        self.cached_bytes += sum(map(len, new)) + _ENTRY_BYTES * len(new)
+        if self.cached_bytes > CACHE_BYTES:
+            self.forget_words()
+            new = used
+            self.cached_bytes = sum(map(len, new)) + _ENTRY_BYTES * len(new)
         if new:
             words = list(new)
             self.cache.update(zip(words, self.merged(words)))
@@ -147,7 +156,7 @@ _loaded: dict[int, WordBpe] = {}
 
 
 def _tokenizer(description: str) -> WordBpe:
-    """The worker's tokenizer, kept with its words between tasks."""
+    """The worker's tokenizer; its vocabulary is kept between tasks."""
     key = hash(description)
     if key not in _loaded:
         _loaded[key] = WordBpe(description)
@@ -170,11 +179,14 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(shared.value)
-        for batch in batches:
-            for part in ta.text_slices(batch):
-                ids = tokenizer.encode([text or "" for text in part["text"].to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(ids, pa.binary())], [*part.schema.names, "ids"])
+        try:
+            for batch in batches:
+                for part in ta.text_slices(batch):
+                    ids = tokenizer.encode([text or "" for text in part["text"].to_pylist()])
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.array(ids, pa.binary())], [*part.schema.names, "ids"])
+        finally:
+            tokenizer.forget_words()
 
     return docs.mapInArrow(encode, _extended(docs, "ids", "binary"))
 
