@@ -13,15 +13,18 @@ groups and links. Each task counts its pairs of ids, and Spark adds the counts u
 from __future__ import annotations
 
 import hashlib
-import os
-import regex
+import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from retainlens.llm import textarrays as ta
 from retainlens.llm.bpe import byte_symbols
@@ -32,7 +35,10 @@ from retainlens.llm.tables import stored
 FREQUENT_PAIRS = 1 << 17
 _HELD_PAIRS = 1 << 21
 _TEXT_BYTES = 1 << 20
-_BYTE_PIECE = regex.compile(r"<0x([0-9A-F]{2})>")
+_BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
+_LONG_SPACE = re.compile(r"\s{10000}")
+#: The split pattern of byte-level vocabularies.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _DOCUMENT = ("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
              "pairs array<long>, links array<long>")
@@ -42,23 +48,27 @@ class _Vocabulary:
     """Token ids of texts and the bytes of each token."""
 
     def __init__(self, description: bytes):
-        # tasks already use all cores
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if description[:1] == b"{":
-            from tokenizers import Tokenizer
-
-            library = Tokenizer.from_str(description.decode())
-            library.no_truncation()
-            library.no_padding()
-            library.encode_special_tokens = True
+            model = json.loads(description)["model"]
             values = {symbol: bytes([byte]) for byte, symbol in enumerate(byte_symbols())}
-            tokens = [library.id_to_token(at) or "" for at in range(library.get_vocab_size())]
-            spelled = [b"".join(values.get(symbol, b"?") for symbol in token) for token in tokens]
-            self.encode = lambda texts: [one.ids for one in library.encode_batch_fast(
-                [" " + text for text in texts], add_special_tokens=False)]
+            ranks = {b"".join(map(values.__getitem__, token)): at
+                     for token, at in model["vocab"].items() if values.keys() >= set(token)}
+            # the ids of joined tokens follow the order of the merges, which is all it takes
+            library = tiktoken.Encoding("text", pat_str=_PIECES, mergeable_ranks=ranks,
+                                        special_tokens={})
+            spelled = [b""] * (max(ranks.values()) + 1)
+            for token, at in ranks.items():
+                spelled[at] = token
+            # tiktoken is several times faster, but fails on very long white space
+            careful = Tokenizer.from_str(description.decode())
+            careful.no_truncation()
+            careful.no_padding()
+            careful.encode_special_tokens = True
+            self.encode = lambda texts: [
+                careful.encode(" " + text, add_special_tokens=False).ids
+                if _LONG_SPACE.search(text) else library.encode_ordinary(" " + text)
+                for text in texts]
         else:
-            from sentencepiece import SentencePieceProcessor
-
             pieces = SentencePieceProcessor(model_proto=description)
             spelled = []
             for piece in map(pieces.id_to_piece, range(pieces.get_piece_size())):
@@ -71,8 +81,7 @@ class _Vocabulary:
 
     def tokens(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text with a space before it."""
-        return pa.array(self.encode(texts), pa.list_(pa.int32())) if texts else pa.array(
-            [], pa.list_(pa.int32()))
+        return pa.array(self.encode(texts) if texts else [], pa.list_(pa.int32()))
 
 
 def _spells(ids: pa.ListArray, vocabulary: _Vocabulary, texts: list[bytes]) -> np.ndarray:
@@ -203,8 +212,8 @@ def _pair_counts(aligned: DataFrame) -> DataFrame:
 def align_tokens(docs: DataFrame, first_file: str, second_file: str) -> DataFrame:
     """The documents without ``text`` and with the links between their tokens.
 
-    The files are a byte-level BPE description (``.json``) of ``tokenizers`` or a model of
-    ``sentencepiece``. Texts are encoded with a space before them; special tokens in them are
+    The files are a byte-level BPE description (``.json``) of ``tokenizers``, with ids in the
+    order of its merges, or a model of ``sentencepiece``. Texts are encoded with a space before them; special tokens in them are
     plain text. Added are n_a and n_b (tokens of each vocabulary), n_groups, n_links (pairs
     of tokens in a group), n_best (links whose pair is in more documents than any other with
     the same first id, or as many), count_sum (over the links, the documents that hold the

@@ -22,7 +22,8 @@ def rows() -> list[tuple]:
     texts = [None, "", " ", "one", "  two  spaces\t\ttab\r\n\x0bend ", "It's 'tis we're'll ''s",
              "İSTANBUL Σας Ⅷ ǅ é K", "x<|endoftext|>y <|ENDOFTEXT|> <|startoftext|>", "▁a",
              "a\x1cb\x85c\xa0d e　f", "nul \x00 � \U0001f600‍\U0001f600",
-             "\U000323b0՘!ᲉꟋ", "z" * 5000, "<s> </s> <unk> <0x41>", "#" * 300]
+             "\U000323b0՘!ᲉꟋ", "z" * 5000, "<s> </s> <unk> <0x41>", "#" * 300,
+             "a" + " " * 20_000 + "b"]
     texts += [" ".join(rng.choice(words, int(n))) for n in rng.integers(1, 300, 40)]
     texts += [texts[-1], " ".join(rng.choice(words, 30_000))]
     return [(at, text, (None, "en", "en", "de")[at % 4], "old", "old", "old")
