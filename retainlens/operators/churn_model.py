@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from retainlens.functions import unit_hash
 from retainlens.operators.ranking import global_rank
-from retainlens.sources.files import new_version, resolve_read_path
+from retainlens.sources.files import replace_output
 
 # Model features, in the order the classifier sees them.
 FEATURES = [
@@ -125,9 +125,12 @@ def class_weights(train: DataFrame, label_col: str = "churned") -> dict[int, flo
 
 
 def fit_churn_model(train: DataFrame, classifier: str = "gbt", params: dict | None = None,
-                    label_col: str = "churned"):
+                    label_col: str = "churned", members: DataFrame | None = None):
     """Fit the feature pipeline and a classifier on the training members.
 
+    The visit bands are encoded as they occur in ``members``, all members to be scored (by
+    default, the training members), so that a band without training members can be scored.
+
     ``classifier`` is ``gbt`` (boosted trees, unweighted) or ``forest`` (random
     forest with balanced class weights). The training rows are cached while the
     iterative fit runs.
@@ -148,7 +151,9 @@ def fit_churn_model(train: DataFrame, classifier: str = "gbt", params: dict | No
         raise ValueError(f"unknown classifier {classifier!r}")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return Pipeline(stages=feature_stages() + [model]).fit(data)
+        encoder, *derived = feature_stages()
+        encoder = encoder.fit(members if members is not None else data)
+        return Pipeline(stages=[encoder, *derived, model]).fit(data)
     finally:
         data.unpersist()
 
@@ -164,16 +169,10 @@ def churn_probability(model, members_rfm: DataFrame, keep: tuple[str, ...] = ("m
 
 
 def save_model(model, path: str) -> str:
-    """Save the fitted pipeline (encoder, feature list, classifier) as a new version of ``path``.
-
-    Loading ``path`` afterwards returns this copy; earlier copies are kept, not deleted.
-    """
-    model.write().save(new_version(path))
-    return path
+    """Save the fitted pipeline (encoder, feature list, classifier), replacing an earlier copy."""
+    return replace_output(SparkSession.getActiveSession(), path, model.write().save)
 
 
 def load_model(path: str):
-    """Load the newest pipeline saved under ``path`` by :func:`save_model`."""
-    spark = SparkSession.getActiveSession()
-    folder = resolve_read_path(spark, path, "train and save the churn model first")
-    return PipelineModel.load(folder)
+    """Load the pipeline saved at ``path`` by :func:`save_model`."""
+    return PipelineModel.load(path)

@@ -8,6 +8,8 @@ combining, instead of one scan per dimension.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,14 +106,17 @@ def vip_audience(scored: DataFrame, p85: float | None, cutoff: float = 0.5) -> D
             .select("member_id", "monetary_annual", "churn_probability"))
 
 
-def audience_flags(scored: DataFrame, p85: float | None) -> DataFrame:
-    """Per member: whether it is in the card, engagement and VIP audiences (cutoff 0.5)."""
+def audience_flags(scored: DataFrame, p85: float | None, keep: Sequence[str] = ()) -> DataFrame:
+    """Per member: whether it is in the card, engagement and VIP audiences (cutoff 0.5).
+
+    ``keep`` names further columns to return.
+    """
     predicted = F.col("churn_predicted") == 1
     in_card = predicted & (F.col("has_credit_card") == 0) & F.col("member_tier").isin(*HIGH_VALUE_TIERS)
     in_engagement = predicted & (F.col("visit_frequency") == "low")
     in_vip = (F.lit(False) if p85 is None else
               (F.col("churn_probability") > F.lit(0.5)) & (F.col("monetary_annual") >= F.lit(float(p85))))
-    return scored.select("member_id",
+    return scored.select("member_id", *keep,
                          F.coalesce(in_card, F.lit(False)).alias("in_card"),
                          F.coalesce(in_engagement, F.lit(False)).alias("in_engagement"),
                          F.coalesce(in_vip, F.lit(False)).alias("in_vip"))
@@ -192,3 +197,28 @@ def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
     return (b.join(a, "member_id", "inner")
             .groupBy("segment_before", "segment_after")
             .agg(F.count(F.lit(1)).alias("members")))
+
+
+def campaign_contact_list(scored: DataFrame, p85: float | None,
+                          campaigns: Sequence[tuple[str, str, float]]) -> DataFrame:
+    """One campaign for each at-risk member and one contact for each household.
+
+    ``scored`` also has household_id and email. ``campaigns`` are (audience flag, name,
+    rate); a member gets the one with the highest rate. Members without an email address
+    are left out first. A household's contact has the highest rate, then the greatest
+    spend, then the lowest member_id; members without a household each stand for themselves.
+    """
+    offers = [F.when(F.col(flag), F.struct(F.lit(float(rate)).alias("rate"),
+                                           F.lit(name).alias("action")))
+              for flag, name, rate in campaigns]
+    email = F.lower(F.trim(F.col("email"), F.lit(" \t")))
+    reachable = (audience_flags(scored, p85, ["household_id", "email", "monetary_annual"])
+                 .withColumn("email", email)
+                 .withColumn("offer", F.array_max(F.array_compact(F.array(*offers))))
+                 .where(F.col("offer").isNotNull() & (F.col("email") != "")))
+    alone = F.when(F.col("household_id").isNull(), F.col("member_id"))
+    contact = F.min(F.struct((-F.col("offer.rate")).alias("rate"),
+                             (-F.col("monetary_annual")).alias("spend"), "member_id", "email",
+                             "offer.action"))
+    return (reachable.groupBy("household_id", alone.alias("alone")).agg(contact.alias("contact"))
+            .select("contact.member_id", "household_id", "contact.email", "contact.action"))

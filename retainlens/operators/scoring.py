@@ -36,9 +36,9 @@ def predicted_flag(probability: F.Column, cutoff: float = PREDICTION_CUTOFF) ->
     return F.when(probability > F.lit(float(cutoff)), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def _scored_with_ranks(members: DataFrame, centres) -> DataFrame:
+def _scored_with_ranks(members: DataFrame, centres, keep: tuple[str, ...] = ()) -> DataFrame:
     base = members.select("member_id", "has_credit_card", "visit_frequency", "recency_days",
-                          "frequency_annual", "monetary_annual", "member_tier", "churned")
+                          "frequency_annual", "monetary_annual", "member_tier", "churned", *keep)
     scored = standardize(with_rfm_scores(base, keep_ranks=True))
     clustered = assign_nearest(scored, centres)
     named, _ = name_segments(clustered)
@@ -53,15 +53,15 @@ def scorecard_scored_members(members: DataFrame, centres=tuple(REFERENCE_CENTRES
     return _scored_with_ranks(members, centres).select(*SCORECARD_COLUMNS)
 
 
-def scorecard_with_spend_cutoffs(members: DataFrame, centres=tuple(REFERENCE_CENTRES)
-                                 ) -> tuple[DataFrame, float | None, float | None]:
+def scorecard_with_spend_cutoffs(members: DataFrame, centres=tuple(REFERENCE_CENTRES),
+                                 keep: tuple[str, ...] = ()) -> tuple[DataFrame, float | None, float | None]:
     """The scored table and the exact p50 and p85 of spend over all its members.
 
-    The percentiles are read off the spend rank the M score already computed, so
+    ``keep`` names further member columns for the scored table. The percentiles are read off the spend rank the M score already computed, so
     they cost one small lookup instead of another ranking shuffle.
     """
-    scored = _scored_with_ranks(members, centres)
+    scored = _scored_with_ranks(members, centres, keep)
     n = scored.count()
     p50, p85 = percentiles_from_rank(scored, "spend_rank", "monetary_annual", n,
                                      [SILVER_QUANTILE, GOLD_QUANTILE])
-    return scored.select(*SCORECARD_COLUMNS), p50, p85
+    return scored.select(*SCORECARD_COLUMNS, *keep), p50, p85

@@ -4,9 +4,10 @@
   gives 0), from one aggregate.
 * ``assign_nearest`` - the nearest of given centres, exact ties to the lowest id,
   as a row-level expression: no join, no shuffle.
-* ``fit_kmeans`` - MLlib K-Means from several seeded starts, keeping the lowest
-  total squared distance, then finished with exact Lloyd steps so that every member
-  sits in the cluster of its nearest centre and each centre is its cluster's mean.
+* ``fit_kmeans`` - K-Means from several seeded starts, keeping the lowest total squared
+  distance: every member sits in the cluster of its nearest centre and each centre is its
+  cluster's mean.
+* ``segment_count_choice`` - the same for several numbers of segments, to choose one.
 * ``name_segments`` - clusters named Hibernating .. Champions by ascending mean
   RFM score. The cluster summary has one row per cluster, so it is the only thing
   brought to the driver.
@@ -14,17 +15,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retainlens.operators.bands import zscore_expr
+from retainlens.operators.kmeans import fit_clusters
 
 RFM_RAW_COLUMNS = ["recency_days", "frequency_annual", "monetary_annual"]
 Z_COLUMNS = ["z_recency", "z_frequency", "z_monetary"]
@@ -47,7 +44,6 @@ KMEANS_K = 5
 KMEANS_STARTS = 10
 KMEANS_MAX_ITER = 300
 KMEANS_SEED = 42
-FIT_PARTITIONS = 64
 
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
@@ -125,54 +121,35 @@ def name_segments(assigned: DataFrame, names: Sequence[str] = tuple(SEGMENT_NAME
     return named, naming
 
 
-def _lloyd_finish(points: DataFrame, centres: list[tuple[float, ...]], z_cols: Sequence[str],
-                  max_steps: int = 10_000) -> list[tuple[float, ...]]:
-    """Exact Lloyd steps until the centres are the means of their nearest members.
+def fit_kmeans(points: DataFrame, k: int = KMEANS_K, starts: int = KMEANS_STARTS,
+               max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED,
+               z_cols: Sequence[str] = tuple(Z_COLUMNS)) -> tuple[list[tuple[float, ...]], float]:
+    """The centres of the best of ``starts`` K-Means fits and their total squared distance.
 
-    Raises if that takes more than ``max_steps``, so no unfinished centres are returned.
+    With fewer than ``k`` distinct points there is one centre for each.
     """
-    for _ in range(max_steps):
-        assigned = assign_nearest(points, centres, z_cols, "__c")
-        rows = (assigned.groupBy("__c").agg(*[F.avg(c).alias(c) for c in z_cols]).collect())
-        updated = list(centres)
-        for r in rows:
-            updated[r["__c"]] = tuple(float(r[c]) for c in z_cols)
-        if all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
-               for old, new in zip(centres, updated) for a, b in zip(old, new)):
-            return updated
-        centres = updated
-    raise RuntimeError(f"K-Means centres still move after {max_steps} steps")
+    fits = fit_clusters(points, z_cols, [k], starts, seed, max_iter)
+    if not fits:
+        distinct = points.select(*z_cols).distinct().limit(k).collect()
+        return sorted(tuple(map(float, row)) for row in distinct), 0.0
+    return [tuple(map(float, centre)) for centre in fits[k].centres], fits[k].cost
 
 
-def fit_kmeans(points: DataFrame, k: int = KMEANS_K, starts: int = KMEANS_STARTS,
-               max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED,
-               z_cols: Sequence[str] = tuple(Z_COLUMNS), parallelism: int = 10,
-               tol: float = 1e-4) -> tuple[list[tuple[float, ...]], float]:
-    """Best-of-``starts`` MLlib K-Means centres (lowest training cost) and that cost.
+def segment_count_choice(points: DataFrame, ks: Sequence[int] = tuple(range(2, 9)),
+                         starts: int = KMEANS_STARTS, max_iter: int = KMEANS_MAX_ITER,
+                         seed: int = KMEANS_SEED,
+                         z_cols: Sequence[str] = tuple(Z_COLUMNS)) -> DataFrame:
+    """Size, centre and squared distances of every cluster, for each number of clusters.
 
-    The starts run as concurrent Spark jobs on the cached feature vectors; each stops
-    when its centres move less than ``tol``. The best start is then finished with
-    exact Lloyd steps, so the result is a fixed point whatever the tolerance.
+    All numbers are fitted in the same passes over the points. A number above that of
+    distinct points has no rows.
     """
-    # starts pick members by position, so the same members must always lie the same way
-    if "member_id" in points.columns:
-        points = points.repartition(FIT_PARTITIONS, "member_id").sortWithinPartitions("member_id")
-    vectors = (VectorAssembler(inputCols=list(z_cols), outputCol="__features")
-               .transform(points.select(*z_cols)).select("__features")
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        def one_start(i: int):
-            model = KMeans(k=k, maxIter=max_iter, seed=seed + i, tol=tol,
-                           featuresCol="__features", predictionCol="__pred").fit(vectors)
-            return model.summary.trainingCost, [tuple(map(float, c)) for c in model.clusterCenters()]
-
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
-            fits = list(pool.map(one_start, range(starts)))
-    finally:
-        vectors.unpersist()
-    best_cost, best_centres = min(fits, key=lambda f: f[0])
-    centres = _lloyd_finish(points, sorted(best_centres), z_cols)
-    return centres, best_cost
+    fits = fit_clusters(points, z_cols, ks, starts, seed, max_iter)
+    rows = [(k, cluster, int(fit.members[cluster]), *map(float, fit.centres[cluster]),
+             float(fit.within_ss[cluster])) for k, fit in fits.items() for cluster in range(k)]
+    return points.sparkSession.createDataFrame(
+        rows, "k int, cluster int, members long, c_recency double, c_frequency double, "
+              "c_monetary double, within_ss double")
 
 
 def centre_table(assigned: DataFrame, centres: Sequence[Sequence[float]], naming: DataFrame,

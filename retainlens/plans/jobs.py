@@ -1,14 +1,16 @@
 """Batch jobs: build the member table, score it, export the dashboard reports.
 
 Each job reads what the previous one wrote, with a declared schema, and writes its
-outputs as new versions of their paths, so a failed or repeated run leaves readers
-seeing the same result as one clean run, and no earlier output is deleted. Member tables are written in parallel part files (Parquet by default, text
-with a header on request); report tables are single text files in report order.
+outputs in place of earlier ones once they are complete, so a failed or repeated run leaves
+readers seeing the same result as one clean run. Member tables are written in parallel part
+files (Parquet by default, text with a header on request); report tables are single text
+files in report order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retainlens.operators import activity, cleaning, churn_model, evaluation, insights, reports
-from retainlens.operators import bands, rfm, segments
+from retainlens.operators import bands, renewal_forecast, renewals, rfm, scoring, segments
 from retainlens.sources import (
     MEMBER_SCHEMA,
     QUARANTINE_SCHEMA,
+    RENEWAL_HISTORY_SCHEMA,
     SCORED_SCHEMA,
     read_member_table,
     read_table,
@@ -66,6 +69,48 @@ def build_members_job(spark: SparkSession, data_dir: str, out_path: str,
     return write_member_table(members, out_path, fmt)
 
 
+def renewal_history_job(spark: SparkSession, data_dir: str, out_path: str) -> str:
+    """Write the history of past renewals, with when each outcome was recorded."""
+    history = renewals.renewal_history(
+        cleaning.renewals_distinct(read_table(spark, data_dir, "renewals")),
+        read_table(spark, data_dir, "member_accounts"),
+        cleaning.transactions_clean(read_table(spark, data_dir, "pos_transactions")))
+    return write_member_table(history, out_path)
+
+
+def renewal_forecast_job(spark: SparkSession, history_path: str, out_dir: str,
+                         day: dt.date = renewal_forecast.FORECAST_FROM,
+                         params: dict | None = None) -> JobOutputs:
+    """Learn from the renewals known before ``day`` and score those opening from then on.
+
+    Writes the model, the retention lifts of the training terms and the scored terms.
+    """
+    history = read_member_table(spark, history_path, RENEWAL_HISTORY_SCHEMA,
+                                missing_hint="build the renewal history first")
+    train = renewal_forecast.training_terms(history, day)
+    model = renewal_forecast.fit_renewal_model(train, params)
+    outputs = JobOutputs()
+    outputs.paths["model"] = churn_model.save_model(model, f"{out_dir}/model")
+    outputs.paths["retention_lifts"] = write_member_table(insights.retention_lifts(train),
+                                                          f"{out_dir}/retention_lifts")
+    outputs.paths["scored"] = write_member_table(
+        renewal_forecast.forecast_renewals(model, history, day), f"{out_dir}/scored")
+    return outputs
+
+
+def contact_list_job(spark: SparkSession, data_dir: str, out_path: str,
+                     as_of: dt.date = activity.DEFAULT_AS_OF) -> str:
+    """Write whom to contact for which retention campaign, from accounts and receipts."""
+    contact = ("household_id", "email")
+    members = activity.build_member_table(
+        cleaning.transactions_clean(read_table(spark, data_dir, "pos_transactions")),
+        read_table(spark, data_dir, "member_accounts"), as_of, keep_account_columns=contact)
+    scored, _, p85 = scoring.scorecard_with_spend_cutoffs(members, keep=contact)
+    rates = {name: rate for _, name, _, rate in reports.CAMPAIGNS}
+    campaigns = [(flag, name, rates[name]) for flag, name in reports.CAMPAIGN_FLAGS.items()]
+    return write_member_table(insights.campaign_contact_list(scored, p85, campaigns), out_path)
+
+
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Read the quarantine written by :func:`snapshot_members_job`."""
     return read_member_table(spark, path, QUARANTINE_SCHEMA,
@@ -98,25 +143,28 @@ class ScoringResult:
 
 def score_members_job(spark: SparkSession, members_path: str, out_dir: str,
                       fmt: str = "parquet", kmeans_starts: int = segments.KMEANS_STARTS,
+                      segment_names: Sequence[str] = tuple(segments.SEGMENT_NAMES),
                       gbt_params: dict | None = None, model=None) -> ScoringResult:
     """Score every member: RFM, K-Means segment and the boosted churn classifier.
 
-    Writes the model (classifier, feature list and band encoding), the model report,
-    the segment summary and the 22-column scored table under ``out_dir``. A given
+    Writes the model (classifier, feature list and band encoding), the model report, the
+    segment summary, the retention lifts and the 22-column scored table under ``out_dir``.
+    There is a segment for each of ``segment_names``, from the lowest to the highest mean RFM
+    score. A given
     ``model`` is used instead of fitting one on the training split.
     """
     members = read_member_table(spark, members_path, MEMBER_SCHEMA, fmt,
                                 missing_hint="build the member table first")
     require_columns(members, [f.name for f in MEMBER_SCHEMA.fields])
     base = segments.standardize(rfm.with_rfm_scores(members))
-    centres, cost = segments.fit_kmeans(base, starts=kmeans_starts)
-    named, _ = segments.name_segments(segments.assign_nearest(base, centres))
+    centres, cost = segments.fit_kmeans(base, k=len(segment_names), starts=kmeans_starts)
+    named, _ = segments.name_segments(segments.assign_nearest(base, centres), segment_names)
     split = churn_model.stratified_split(named).checkpoint(eager=True)
     outputs = JobOutputs()
 
     if model is None:
         model = churn_model.fit_churn_model(split.where(F.col("split") == "train"),
-                                            params=gbt_params)
+                                            params=gbt_params, members=split)
     outputs.paths["model"] = churn_model.save_model(model, f"{out_dir}/model")
 
     keep = tuple(c for c in split.columns) + tuple(churn_model.DERIVED_FEATURES)
@@ -138,6 +186,8 @@ def score_members_job(spark: SparkSession, members_path: str, out_dir: str,
     reread = read_member_table(spark, outputs.paths["scored"], SCORED_SCHEMA, fmt)
     outputs.paths["segment_summary"] = write_report(
         insights.segment_summary(reread), f"{out_dir}/segment_summary", "segment_summary")
+    outputs.paths["retention_lifts"] = write_member_table(insights.retention_lifts(reread),
+                                                          f"{out_dir}/retention_lifts")
     return ScoringResult(reread, model, outputs, threshold, cost)
 
 

@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainlens.operators import activity, bands, cleaning, evaluation, insights, reports, rfm
-from retainlens.operators import churn_model, scoring, segments
+from retainlens.operators import churn_model, renewals, scoring, segments
 from retainlens.operators.ranking import approx_percentiles
 from retainlens.plans import jobs
 from retainlens.session import new_work_dir
+from retainlens.sources.tables import table_state
 from retainlens.sources import (
+    CONTACT_SCHEMA,
     MEMBER_SCHEMA,
+    RENEWAL_FORECAST_SCHEMA,
+    RENEWAL_HISTORY_SCHEMA,
     SCORECARD_SCORED_SCHEMA,
     read_member_table,
     read_table,
@@ -406,6 +410,48 @@ def segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.centre_table(named, centres, naming)
 
 
+def segment_count_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-Means with two to eight segments: sizes, centres and spread of each."""
+    members = _members(spark, data_dir).select(*segments.RFM_RAW_COLUMNS)
+    return segments.segment_count_choice(segments.standardize(members))
+
+
+# ---------------------------------------------------------------- renewals
+
+def _renewal_history(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    path = jobs.renewal_history_job(spark, data_dir, new_work_dir(spark, "renewal-history"))
+    return path, read_member_table(spark, path, RENEWAL_HISTORY_SCHEMA)
+
+
+def renewal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member figures when each term came up for renewal, with the outcome, as written."""
+    return _renewal_history(spark, data_dir)[1].select(*renewals.HISTORY_COLUMNS)
+
+
+def renewal_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each term coming up for renewal is lost, learned from earlier ones."""
+    path, _ = _renewal_history(spark, data_dir)
+    outputs = jobs.renewal_forecast_job(spark, path, new_work_dir(spark, "renewal-forecast"))
+    return read_member_table(spark, outputs.paths["scored"], RENEWAL_FORECAST_SCHEMA)
+
+
+def scorecard_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard weights estimated from renewal outcomes, beside the assumed ones."""
+    return renewals.scorecard_weights(_renewal_history(spark, data_dir)[1])
+
+
+def renewal_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention curve of each joining year."""
+    return renewals.renewal_survival(
+        cleaning.renewals_distinct(read_table(spark, data_dir, "renewals")))
+
+
+def campaign_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to contact for which retention campaign, one member for each household."""
+    path = jobs.contact_list_job(spark, data_dir, new_work_dir(spark, "contacts"))
+    return read_member_table(spark, path, CONTACT_SCHEMA)
+
+
 # ---------------------------------------------------------------- churn model
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,24 +469,22 @@ def _split_members(members: DataFrame) -> DataFrame:
     return churn_model.stratified_split(rfm.with_rfm_scores(members)).checkpoint(eager=True)
 
 
-# Fitted models of this process, by (application, data folder, member source, classifier),
-# so that queries over the same input reuse one fit instead of repeating it.
+# Fitted models of this process, by application, state of the input files, member source and
+# classifier, so that queries over the same input reuse one fit instead of repeating it.
 _FITTED: dict[tuple, str] = {}
+_SOURCE_TABLES = {"snapshot": ["member_snapshot"], "built": ["member_accounts", "pos_transactions"]}
 
 
 def _fitted_model(spark: SparkSession, data_dir: str, source: str, split: DataFrame,
                   classifier: str = "gbt"):
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), source, classifier)
-    path = _FITTED.get(key)
-    if path is not None:
-        try:
-            return churn_model.load_model(path), path
-        except Exception:
-            _FITTED.pop(key, None)
-    model = churn_model.fit_churn_model(split.where(F.col("split") == "train"), classifier)
-    path = churn_model.save_model(model, new_work_dir(spark, f"churn-{classifier}-model"))
-    _FITTED[key] = path
-    return model, path
+    key = (spark.sparkContext.applicationId, table_state(spark, data_dir, _SOURCE_TABLES[source]),
+           source, classifier)
+    if key in _FITTED:
+        return churn_model.load_model(_FITTED[key]), _FITTED[key]
+    model = churn_model.fit_churn_model(split.where(F.col("split") == "train"), classifier,
+                                        members=split)
+    _FITTED[key] = churn_model.save_model(model, new_work_dir(spark, f"churn-{classifier}-model"))
+    return model, _FITTED[key]
 
 
 def _test_scores(model, split: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ from retainlens.sources.schemas import (
     MEMBER_SNAPSHOT_SCHEMA,
     POS_TRANSACTIONS_SCHEMA,
     QUARANTINE_SCHEMA,
+    CONTACT_SCHEMA,
+    RENEWAL_FORECAST_SCHEMA,
+    RENEWAL_HISTORY_SCHEMA,
     RENEWALS_SCHEMA,
     SCORECARD_SCORED_SCHEMA,
     SCORED_SCHEMA,
@@ -24,6 +27,7 @@ from retainlens.sources.files import (
 )
 
 __all__ = [
+    "CONTACT_SCHEMA", "RENEWAL_FORECAST_SCHEMA", "RENEWAL_HISTORY_SCHEMA",
     "MEMBER_ACCOUNTS_SCHEMA", "MEMBER_SCHEMA", "MEMBER_SNAPSHOT_SCHEMA",
     "POS_TRANSACTIONS_SCHEMA", "QUARANTINE_SCHEMA", "RENEWALS_SCHEMA", "SCORECARD_SCORED_SCHEMA",
     "SCORED_SCHEMA", "STORES_SCHEMA", "read_table", "ScoredTableMissing",

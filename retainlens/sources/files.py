@@ -5,17 +5,17 @@ so the write runs on every executor. Report tables hold a handful of rows and ar
 written as one text file in report order. Both are read back with a declared schema
 and text reads fail fast on a row that does not fit it.
 
-Outputs are versioned instead of overwritten: each write goes to a new
-``version=<time>-<id>`` folder under the target path, and readers take the newest
-complete version. Writing again therefore replaces what readers see, and nothing
-already stored under the path is ever deleted.
+Writing again replaces the earlier output: the new one is written beside its place and,
+once complete, takes the place by renaming. Readers, also a plain Spark read, see either
+the old or the new output. The old one stays beside it under a hidden name that ends in the
+time of its replacement, until you remove it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,60 +31,36 @@ _TEXT_OPTIONS = {
 }
 
 
-_VERSION_PREFIX = "version="
-
-
 class ScoredTableMissing(FileNotFoundError):
     """The scored member table is not where a report job expects it."""
 
 
-def new_version(path: str) -> str:
-    """A fresh version folder under ``path``; names sort by creation time."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{path.rstrip('/')}/{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest complete version folder under ``path``, or None if there is none.
+def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Calls ``write`` with a new folder and then puts that folder at ``path``.
 
-    A version is complete once its ``_SUCCESS`` marker (or, for a saved model, that
-    of its metadata) exists, so a write that failed half-way is never read.
+    If writing fails, what is at ``path`` stays as it is.
     """
-    fs, jvm = _filesystem(spark, path)
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    if not fs.exists(root):
-        return None
-    names = sorted((st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()
-                    and st.getPath().getName().startswith(_VERSION_PREFIX)), reverse=True)
-    for name in names:
-        folder = f"{path.rstrip('/')}/{name}"
-        for marker in ("_SUCCESS", "metadata/_SUCCESS"):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{marker}")):
-                return folder
-    return None
-
-
-def resolve_read_path(spark: SparkSession, path: str, missing_hint: str) -> str:
-    """The folder to read for ``path``: its newest version, or the path itself if unversioned."""
-    version = latest_version(spark, path)
-    if version is not None:
-        return version
-    fs, jvm = _filesystem(spark, path)
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
-        return path
-    raise ScoredTableMissing(f"No member table at {path}: {missing_hint}.")
+    parent, name = path.rstrip("/").rsplit("/", 1) if "/" in path else (".", path)
+    beside = f"{parent}/_{name}.{uuid.uuid4().hex[:8]}"
+    write(beside)
+    jvm = spark.sparkContext._jvm
+    new, place = (jvm.org.apache.hadoop.fs.Path(p) for p in (beside, path))
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    old = jvm.org.apache.hadoop.fs.Path(f"{parent}/_{name}.replaced-{stamp}")
+    replaced = fs.exists(place)
+    if replaced and not fs.rename(place, old):
+        raise OSError(f"cannot set aside the earlier output at {path}")
+    if not fs.rename(new, place):
+        if replaced:
+            fs.rename(old, place)
+        raise OSError(f"cannot put the new output {beside} at {path}")
+    return path
 
 
 def write_member_csv(df: DataFrame, path: str) -> str:
-    """Write a member table as header-carrying text files, as a new version of ``path``."""
-    df.write.mode("errorifexists").options(**_TEXT_OPTIONS).csv(new_version(path))
-    return path
+    """Write a member table as header-carrying text files, replacing what is at ``path``."""
+    return replace_output(df.sparkSession, path, df.write.options(**_TEXT_OPTIONS).csv)
 
 
 def read_member_csv(spark: SparkSession, path: str, schema: StructType,
@@ -93,10 +69,9 @@ def read_member_csv(spark: SparkSession, path: str, schema: StructType,
 
     A malformed row fails the read. A missing path raises :class:`ScoredTableMissing`.
     """
-    folder = resolve_read_path(spark, path, missing_hint)
     try:
         return (spark.read.schema(schema).options(**_TEXT_OPTIONS)
-                .option("mode", "FAILFAST").option("enforceSchema", "false").csv(folder))
+                .option("mode", "FAILFAST").option("enforceSchema", "false").csv(path))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             raise ScoredTableMissing(f"No member table at {path}: {missing_hint}.") from err
@@ -104,11 +79,10 @@ def read_member_csv(spark: SparkSession, path: str, schema: StructType,
 
 
 def write_member_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write a member table as Parquet or header-carrying text, as a new version of ``path``."""
+    """Write a member table as Parquet or header-carrying text, replacing what is at ``path``."""
     if fmt == "csv":
         return write_member_csv(df, path)
-    df.write.mode("errorifexists").parquet(new_version(path))
-    return path
+    return replace_output(df.sparkSession, path, df.write.parquet)
 
 
 def read_member_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
@@ -116,9 +90,8 @@ def read_member_table(spark: SparkSession, path: str, schema: StructType, fmt: s
     """Read a member table written by :func:`write_member_table` with its declared schema."""
     if fmt == "csv":
         return read_member_csv(spark, path, schema, missing_hint)
-    folder = resolve_read_path(spark, path, missing_hint)
     try:
-        return spark.read.schema(schema).parquet(folder)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             raise ScoredTableMissing(f"No member table at {path}: {missing_hint}.") from err
@@ -147,8 +120,7 @@ def write_report_csv(df: DataFrame, path: str, order_by: Sequence[str],
     ordered = df.repartition(1).sortWithinPartitions(*order_by)
     if drop:
         ordered = ordered.drop(*drop)
-    ordered.write.mode("errorifexists").options(**_TEXT_OPTIONS).csv(new_version(path))
-    return path
+    return replace_output(df.sparkSession, path, ordered.write.options(**_TEXT_OPTIONS).csv)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -100,3 +100,24 @@ SCORECARD_SCORED_SCHEMA = _schema(
 QUARANTINE_SCHEMA = _schema(
     ("member_id", StringType()), ("exported_at", TimestampNTZType()), ("reason", StringType()),
 )
+
+# Figures of each membership term when its renewal opened, with the outcome.
+RENEWAL_HISTORY_SCHEMA = _schema(
+    ("term_id", LongType()), ("member_id", LongType()), ("as_of", DateType()),
+    ("has_credit_card", IntegerType()), ("recency_days", IntegerType()),
+    ("frequency_annual", IntegerType()), ("monetary_annual", DoubleType()),
+    ("visit_frequency", StringType()), ("churned", IntegerType()),
+    ("recorded_at", TimestampNTZType()),
+)
+
+# A contact of a retention campaign.
+CONTACT_SCHEMA = _schema(
+    ("member_id", StringType()), ("household_id", LongType()), ("email", StringType()),
+    ("action", StringType()),
+)
+
+# The forecast for each term that comes up for renewal.
+RENEWAL_FORECAST_SCHEMA = _schema(
+    ("term_id", LongType()), ("member_id", LongType()), ("churn_probability", DoubleType()),
+    ("churn_predicted", IntegerType()),
+)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retainlens.sources.schemas import TABLE_SCHEMAS
@@ -22,3 +25,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def table_state(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A digest of the tables' file names, sizes and times, which changes when their rows do."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = [fs.getFileStatus(path)]
+        while files:
+            file = files.pop()
+            if file.isDirectory():
+                files += fs.listStatus(file.getPath())
+            else:
+                found.append((file.getPath().toString(), file.getLen(),
+                              file.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from retainlens.plans import jobs, queries
 from retainlens.session import new_work_dir
-from retainlens.sources.files import latest_version
 from retainlens.sources import (
     MEMBER_SCHEMA,
     SCORED_SCHEMA,
@@ -30,16 +29,27 @@ def test_member_text_round_trip_keeps_values(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
-def test_writing_again_replaces_what_readers_see_and_keeps_the_old_copy(spark):
-    path = new_work_dir(spark, "versions-test")
-    first = spark.createDataFrame([("M000001", None, 1, "high", 3, 40, 1.0, 1.0, "Gold", 0)], MEMBER_SCHEMA)
-    second = spark.createDataFrame([("M000002", None, 0, "low", 9, 1, 2.0, 2.0, "Bronze", 1)], MEMBER_SCHEMA)
-    write_member_table(first, path)
-    write_member_table(second, path)
-    assert [r["member_id"] for r in read_member_table(spark, path, MEMBER_SCHEMA).collect()] == ["M000002"]
-    fs_root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    assert len([s for s in fs.listStatus(fs_root) if s.isDirectory()]) == 2
+MEMBER = ("M000001", None, 1, "high", 3, 40, 1.0, 1.0, "Gold", 0)
+
+
+def test_a_plain_read_sees_only_the_last_output(spark):
+    path = new_work_dir(spark, "replace-test")
+    second = spark.createDataFrame([("M000002", *MEMBER[1:])], MEMBER_SCHEMA)
+    for fmt in ("parquet", "csv"):
+        write_member_table(spark.createDataFrame([MEMBER] * 3, MEMBER_SCHEMA), f"{path}/{fmt}", fmt)
+        write_member_table(second, f"{path}/{fmt}", fmt)
+        back = spark.read.option("header", True).format(fmt).load(f"{path}/{fmt}")
+        assert [r.member_id for r in back.collect()] == ["M000002"]
+        assert len(back.columns) == len(MEMBER_SCHEMA)
+
+
+def test_a_failed_write_leaves_the_earlier_output(spark):
+    path = new_work_dir(spark, "failed-test")
+    write_member_table(spark.createDataFrame([MEMBER], MEMBER_SCHEMA), path)
+    broken = spark.range(1).select(F.raise_error(F.lit("made to fail")).alias("member_id"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_member_table(broken, path)
+    assert read_member_table(spark, path, MEMBER_SCHEMA).count() == 1
 
 
 def test_missing_scored_table_says_score_first(spark):
@@ -66,10 +76,11 @@ def test_jobs_chain_build_score_export(spark, medium_dir):
     assert scored.count() == members.count()
     assert scored.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
     assert scored.where(F.col("churn_predicted") != (F.col("churn_probability") > 0.5).cast("int")).count() == 0
-    report_dir = latest_version(spark, result.outputs.paths["model_report"])
     report = {(r["section"], r["metric"]) for r in spark.read.option("header", True)
-              .csv(report_dir).collect()}
+              .csv(result.outputs.paths["model_report"]).collect()}
     assert {("evaluation", "accuracy"), ("evaluation", "roc_auc"), ("revenue", "revenue_opportunity")} <= report
+    lifts = spark.read.parquet(result.outputs.paths["retention_lifts"])
+    assert lifts.count() == queries.retention_lifts(spark, medium_dir).count()
     exported = jobs.export_reports_job(spark, result.outputs.paths["scored"], f"{work}/reports")
     overview = jobs.read_report(spark, exported.paths["dash_overview"], "dash_overview").collect()
     assert [r["metric"] for r in overview][0] == "Total Members"
@@ -128,14 +139,3 @@ def test_segment_migration_counts_members_built_at_both_dates(spark, medium_dir)
     assert sum(r["members"] for r in rows) == both
     names = {"Hibernating", "At Risk", "Potential", "Loyal", "Champions"}
     assert {r["segment_before"] for r in rows} <= names and {r["segment_after"] for r in rows} <= names
-
-
-def test_readers_skip_a_version_without_its_success_marker(spark):
-    path = new_work_dir(spark, "partial-test")
-    done = spark.createDataFrame([("M000001", None, 1, "high", 3, 40, 1.0, 1.0, "Gold", 0)], MEMBER_SCHEMA)
-    write_member_table(done, path)
-    jvm = spark.sparkContext._jvm
-    partial = jvm.org.apache.hadoop.fs.Path(f"{path}/version=99991231T000000000000-00000000")
-    partial.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(partial)
-    assert latest_version(spark, path).rsplit("/", 1)[1] != "version=99991231T000000000000-00000000"
-    assert [r["member_id"] for r in read_member_table(spark, path, MEMBER_SCHEMA).collect()] == ["M000001"]

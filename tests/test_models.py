@@ -148,3 +148,37 @@ def test_kmeans_segments_are_a_fixed_point_on_members(spark, medium_dir):
         assert dist[r["cluster"]] <= min(dist.values()) * (1 + 1e-6) + 1e-12
     order = [row["segment"] for row in naming.orderBy("mean_rfm", "cluster").collect()]
     assert order == segments.SEGMENT_NAMES
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_segment_count_is_a_fixed_point_and_costs_fall(spark, data_root, folder):
+    rows = queries.segment_count_choice(spark, f"{data_root}/{folder}").collect()
+    points = np.array([tuple(r)[1:] for r in
+                       queries.standardized_rfm(spark, f"{data_root}/{folder}").collect()], float)
+    costs = []
+    for k in range(2, 9):
+        fit = sorted((r for r in rows if r.k == k), key=lambda r: r.cluster)
+        centres = np.array([(r.c_recency, r.c_frequency, r.c_monetary) for r in fit])
+        distance = ((points[:, None] - centres) ** 2).sum(axis=2)
+        nearest = distance.argmin(axis=1)
+        assert np.bincount(nearest, minlength=k).tolist() == [r.members for r in fit]
+        assert np.allclose(centres, [points[nearest == c].mean(axis=0) for c in range(k)], atol=1e-9)
+        assert np.isclose(distance.min(axis=1).sum(), sum(r.within_ss for r in fit))
+        costs.append(sum(r.within_ss for r in fit))
+    assert all(b <= a * (1 + 1e-6) for a, b in zip(costs, costs[1:]))
+
+
+def test_no_more_clusters_than_distinct_points(spark):
+    points = spark.createDataFrame([(0.0, 0.0, 1.0)] * 50 + [(1.0, 0.0, 0.0), (5.0, 5.0, 5.0)],
+                                   "z_recency double, z_frequency double, z_monetary double")
+    rows = segments.segment_count_choice(points).collect()
+    assert sorted((r.k, r.members) for r in rows) == [(2, 1), (2, 51), (3, 1), (3, 1), (3, 50)]
+    assert len(segments.fit_kmeans(points)[0]) == 3
+    assert segments.segment_count_choice(points.limit(0)).count() == 0
+
+
+def test_a_band_without_training_members_can_be_scored(spark, small_split):
+    train = small_split.where((F.col("split") == "train") & (F.col("visit_frequency") != "low"))
+    model = churn_model.fit_churn_model(train, params={"maxIter": 2}, members=small_split)
+    scored = churn_model.churn_probability(model, small_split)
+    assert scored.where("churn_probability is not null").count() == small_split.count()
