@@ -6,8 +6,9 @@
 * F and M: quintiles of the ordinal rank of visits and of spend, ties broken by
   member id, so tied values may land in neighbouring scores.
 
-Edges come from one aggregate; ranks from two balanced range shuffles
-(:func:`retainlens.operators.ranking.global_rank`).
+Edges come from one aggregate. For F and M, values and ids alone are ranked
+(:func:`retainlens.operators.ranking.global_rank`), and members are scored by comparing them
+with the members at which each quintile begins.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retainlens.operators.ranking import global_rank, quintile_from_rank, small_domain_percentiles
+from retainlens.operators.ranking import global_rank, percentiles_from_rank, small_domain_percentiles
+from retainlens.session import checkpoint_root
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 
@@ -55,20 +57,49 @@ def ordinal_ranks(members: DataFrame) -> DataFrame:
     return ranked.select("member_id", "freq_rank", "spend_rank")
 
 
-def with_rfm_scores(members: DataFrame, keep_ranks: bool = False) -> DataFrame:
-    """All member columns plus R, F, M and RFM_Score (their sum, 3 to 15).
+def quintile_starts(n: int, bins: int = 5) -> list[int]:
+    """The ranks among ``n`` rows at which bins 2 to ``bins`` of quintile_from_rank begin."""
+    return [1 - (n - 2 - b * (n - 1)) // bins for b in range(2, bins + 1)] if n > 1 else []
+
 
-    With ``keep_ranks`` the ordinal ``freq_rank`` and ``spend_rank`` stay on the rows,
-    so later steps (spend percentiles) can reuse the ordering.
+def rank_quintile(members: DataFrame, value_col: str, quantiles: Sequence[float] = (),
+                  id_col: str = "member_id") -> tuple[Column, list[float | None]]:
+    """The quintile of each member's rank by ``value_col``, and percentiles of that column.
+
+    Only values and ids are sorted. The members at which a quintile begins are fetched, and
+    the score is the number of them that a member does not come before.
     """
+    ranked, n = global_rank(members.select(value_col, id_col), [value_col, id_col], "__rank")
+    starts = ranked.where(F.col("__rank").isin(quintile_starts(n))).collect() if n > 1 else []
+    value, key = F.col(value_col), F.col(id_col)
+    score = F.lit(1)
+    for row in starts:
+        first = F.lit(row[value_col])
+        reached = (value > first) | ((value == first) & (key >= F.lit(row[id_col])))
+        score = score + F.when(reached, F.lit(1)).otherwise(F.lit(0))
+    return score.cast("int"), percentiles_from_rank(ranked, "__rank", value_col, n, quantiles)
+
+
+def with_rfm_scores_and_spend(members: DataFrame, quantiles: Sequence[float] = ()
+                              ) -> tuple[DataFrame, list[float | None]]:
+    """``with_rfm_scores``, and exact spend percentiles read off the same ranking."""
+    checkpoint_root(members.sparkSession)
+    members = members.checkpoint(eager=True)
     edges = recency_edges(members)
-    ranked, n = with_ordinal_ranks(members)
-    r = recency_score_expr(F.col("recency_days"), edges)
-    f = quintile_from_rank("freq_rank", n)
-    m = quintile_from_rank("spend_rank", n)
-    scored = (ranked.withColumn("R", r).withColumn("F", f).withColumn("M", m)
-              .withColumn("RFM_Score", (F.col("R") + F.col("F") + F.col("M")).cast("int")))
-    return scored if keep_ranks else scored.drop("freq_rank", "spend_rank")
+    by_visits, _ = rank_quintile(members, "frequency_annual")
+    by_spend, percentiles = rank_quintile(members, "monetary_annual", quantiles)
+    scored = members.withColumns({
+        "R": recency_score_expr(F.col("recency_days"), edges), "F": by_visits, "M": by_spend})
+    return scored.withColumn("RFM_Score", (F.col("R") + F.col("F") + F.col("M")).cast("int")), \
+        percentiles
+
+
+def with_rfm_scores(members: DataFrame) -> DataFrame:
+    """All member columns plus R, F, M and RFM_Score (their sum, 3 to 15).
+
+    The members are stored once; no full row is shuffled.
+    """
+    return with_rfm_scores_and_spend(members)[0]
 
 
 def rfm_scores(members: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retainlens.operators.bands import GOLD_QUANTILE, SILVER_QUANTILE, scorecard_expr
-from retainlens.operators.ranking import percentiles_from_rank
-from retainlens.operators.rfm import with_rfm_scores
+from retainlens.operators.rfm import with_rfm_scores_and_spend
 from retainlens.operators.segments import (
     REFERENCE_CENTRES,
     assign_nearest,
@@ -36,32 +35,24 @@ def predicted_flag(probability: F.Column, cutoff: float = PREDICTION_CUTOFF) ->
     return F.when(probability > F.lit(float(cutoff)), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def _scored_with_ranks(members: DataFrame, centres, keep: tuple[str, ...] = ()) -> DataFrame:
+def scorecard_with_spend_cutoffs(members: DataFrame, centres=tuple(REFERENCE_CENTRES),
+                                 keep: tuple[str, ...] = ()) -> tuple[DataFrame, float | None, float | None]:
+    """The scored table and the exact p50 and p85 of spend over all its members.
+
+    ``keep`` names further member columns for the scored table. The percentiles are read off
+    the spend ranking that the M score needs anyway.
+    """
     base = members.select("member_id", "has_credit_card", "visit_frequency", "recency_days",
                           "frequency_annual", "monetary_annual", "member_tier", "churned", *keep)
-    scored = standardize(with_rfm_scores(base, keep_ranks=True))
-    clustered = assign_nearest(scored, centres)
-    named, _ = name_segments(clustered)
+    ranked, (p50, p85) = with_rfm_scores_and_spend(base, [SILVER_QUANTILE, GOLD_QUANTILE])
+    named, _ = name_segments(assign_nearest(standardize(ranked), centres))
     probability = scorecard_expr(F.col("has_credit_card"), F.col("visit_frequency"),
                                  F.col("z_monetary"))
-    return (named.withColumn("churn_probability", probability)
-            .withColumn("churn_predicted", predicted_flag(F.col("churn_probability"))))
+    scored = (named.withColumn("churn_probability", probability)
+              .withColumn("churn_predicted", predicted_flag(F.col("churn_probability"))))
+    return scored.select(*SCORECARD_COLUMNS, *keep), p50, p85
 
 
 def scorecard_scored_members(members: DataFrame, centres=tuple(REFERENCE_CENTRES)) -> DataFrame:
     """Score every member: RFM_Score, fixed-centre cluster and segment, scorecard churn."""
-    return _scored_with_ranks(members, centres).select(*SCORECARD_COLUMNS)
-
-
-def scorecard_with_spend_cutoffs(members: DataFrame, centres=tuple(REFERENCE_CENTRES),
-                                 keep: tuple[str, ...] = ()) -> tuple[DataFrame, float | None, float | None]:
-    """The scored table and the exact p50 and p85 of spend over all its members.
-
-    ``keep`` names further member columns for the scored table. The percentiles are read off the spend rank the M score already computed, so
-    they cost one small lookup instead of another ranking shuffle.
-    """
-    scored = _scored_with_ranks(members, centres, keep)
-    n = scored.count()
-    p50, p85 = percentiles_from_rank(scored, "spend_rank", "monetary_annual", n,
-                                     [SILVER_QUANTILE, GOLD_QUANTILE])
-    return scored.select(*SCORECARD_COLUMNS, *keep), p50, p85
+    return scorecard_with_spend_cutoffs(members, centres)[0]

@@ -104,3 +104,10 @@ def test_approx_percentiles_are_values_near_the_exact_position(spark):
     for q, v in zip([0.2, 0.8], got):
         assert v in values
         assert abs(values.index(v) - 999 * q) <= 10
+
+
+def test_quintile_starts_agree_with_the_rank_rule():
+    for n in [1, 2, 3, 4, 5, 6, 7, 8, 9, 11, 99, 1498]:
+        bins = [max(1, (5 * (r - 1) + n - 2) // (n - 1)) if n > 1 else 1 for r in range(1, n + 1)]
+        starts = rfm.quintile_starts(n)
+        assert bins == [1 + sum(r >= s for s in starts) for r in range(1, n + 1)]
