@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_MAX_BYTES = 2 << 20
+_MAX_BYTES = 1 << 20
 _powers: dict[int, np.ndarray] = {}
 
 SPACE = np.zeros(256, bool)
