@@ -3,18 +3,14 @@
 Receipts arrive in ingestion order; corrections and re-sends may arrive months
 after the sale. Two streaming queries keep the results current:
 
-* **Clean receipts.** A streaming aggregation keyed by receipt keeps the latest
-  version (``max_by`` on ``ingested_at``) in the state store and emits the keys a
-  micro-batch changed (update mode). The event time is the earlier of sale and
-  arrival time and carries a 180-day watermark, longer than the four-month
-  lateness of the log, so no valid row is dropped and a receipt's state is evicted
-  once it can no longer change.
-* **Member profile.** Each micro-batch is merged into a version log partitioned by
-  sale day (``foreachBatch``). The batch reads only the sale days it
-  touches to find each receipt's previous version, and writes per (member, day)
-  deltas: the retraction of the previous version and the new contribution. Counts
-  and cents are exactly invertible, so a correction subtracts what the earlier
-  version added, and the profile is the sum of the deltas.
+* **Clean receipts.** Each micro-batch appends the newest version of its receipts, and
+  readers take the newest of all batches. No state is held and no row is ever too late.
+* **Member profile.** Each micro-batch is merged into a log of receipt versions, kept in
+  ranges of receipt numbers. Numbers follow the time of sale, so a batch reads only the few
+  ranges it touches to find each receipt's previous version, also when a correction moves
+  the sale to another day or member. It writes deltas for each member and day: what the
+  previous version had added is taken back, and the new version is added. The profile is
+  the sum of the deltas.
 
 Micro-batches only append. Deltas carry their batch id and an attempt id, and
 readers count only the newest attempt of each batch; versions of a replayed batch
@@ -34,9 +30,8 @@ from retainlens.operators.activity import CHURN_WINDOW_DAYS, DEFAULT_AS_OF, YEAR
 from retainlens.operators.cleaning import TRANSACTION_COLUMNS, normalize_tender
 from retainlens.sources import POS_TRANSACTIONS_SCHEMA
 
-# Receipts may arrive up to about four months late; state is kept longer than that.
-LATENESS_WATERMARK = "180 days"
-_LATENESS_MS = 180 * 24 * 3600 * 1000
+# Receipt numbers in one part of the version log.
+RECEIPTS_PER_RANGE = 1_000_000
 
 
 def receipt_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -46,33 +41,29 @@ def receipt_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
             .parquet(source_dir))
 
 
-def _event_time(df: DataFrame) -> DataFrame:
-    """Earlier of sale and arrival time, as the zoned timestamp watermarks require."""
-    return df.withColumn("event_ts",
-                         F.least(F.col("txn_ts"), F.col("ingested_at")).cast("timestamp"))
+def _newest_versions(receipts: DataFrame) -> DataFrame:
+    """One row per receipt number: the one that arrived last."""
+    newest_first = Window.partitionBy("txn_id").orderBy(F.col("ingested_at").desc())
+    return (receipts.withColumn("__v", F.row_number().over(newest_first))
+            .where(F.col("__v") == 1).drop("__v"))
 
 
 def _append_batch(out_dir: str):
-    """Append a micro-batch's changed receipts, tagged with the batch id.
+    """Append the newest versions of a micro-batch, tagged with the batch id.
 
     A replayed batch appends the same versions again; readers keep one row per
     receipt, so the copies never change the result.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (_newest_versions(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(out_dir))
     return write
 
 
 def start_clean_receipts(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the streaming query that keeps the latest version of every receipt."""
-    latest = (_event_time(stream).withWatermark("event_ts", LATENESS_WATERMARK)
-              .groupBy("txn_id", "event_ts")
-              .agg(F.max_by(F.struct(*TRANSACTION_COLUMNS), "ingested_at").alias("r"))
-              .select(*[F.col(f"r.{c}").alias(c) for c in TRANSACTION_COLUMNS]))
-    writer = (latest.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
+    """Start the streaming query that keeps the versions of every receipt."""
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_append_batch(out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -80,21 +71,18 @@ def start_clean_receipts(stream: DataFrame, out_dir: str, checkpoint_dir: str,
 
 def current_clean_receipts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean receipt log as of the last completed micro-batch."""
-    changes = spark.read.parquet(out_dir)
-    latest_first = Window.partitionBy("txn_id").orderBy(F.col("ingested_at").desc(),
-                                                        F.col("batch_id").desc())
-    return (changes.withColumn("__v", F.row_number().over(latest_first))
-            .where(F.col("__v") == 1)
-            .select(*[normalize_tender().alias("tender") if c == "tender" else F.col(c)
-                      for c in TRANSACTION_COLUMNS]))
+    return _newest_versions(spark.read.parquet(out_dir)).select(
+        *[normalize_tender().alias("tender") if c == "tender" else F.col(c)
+          for c in TRANSACTION_COLUMNS])
 
 
 def _contribution_columns(prefix: str = "") -> list:
-    """A version's contribution: member, sale day, 1 if a visit, amount in cents (0 if null)."""
+    """A version's contribution: member, sale day, receipt, visit (0 or 1), cents (0 if null)."""
     amount = F.col(f"{prefix}amount")
     return [
         F.col(f"{prefix}member_id").alias("member_id"),
         F.to_date(F.col(f"{prefix}txn_ts")).alias("day"),
+        F.lit(1).alias("receipts"),
         F.when(amount > 0, F.lit(1)).otherwise(F.lit(0)).alias("visits"),
         F.coalesce((amount.cast("decimal(18,2)") * F.lit(100)).cast("long"), F.lit(0))
         .alias("cents"),
@@ -106,14 +94,11 @@ def _profile_batch(out_dir: str):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest_first = Window.partitionBy("txn_id").orderBy(F.col("ingested_at").desc())
-        latest = (batch.withColumn("__v", F.row_number().over(newest_first))
-                  .where(F.col("__v") == 1).drop("__v")
-                  .withColumn("txn_day", F.to_date("txn_ts"))
-                  .persist())
+        latest = _newest_versions(batch).withColumn(
+            "txn_range", F.floor(F.col("txn_id") / RECEIPTS_PER_RANGE)).persist()
         try:
-            days = [r["txn_day"] for r in latest.select("txn_day").distinct().collect()]
-            prior = _prior_versions(spark, versions_dir, days, batch_id)
+            ranges = [r["txn_range"] for r in latest.select("txn_range").distinct().collect()]
+            prior = _prior_versions(spark, versions_dir, ranges, batch_id)
             if prior is None:
                 newer = latest.withColumn("p_ingested_at", F.lit(None).cast("timestamp_ntz"))
                 retractions = None
@@ -123,50 +108,45 @@ def _profile_batch(out_dir: str):
                                      | (F.col("ingested_at") > F.col("p_ingested_at")))
                 retractions = (newer.where(F.col("p_ingested_at").isNotNull())
                                .select(*_contribution_columns("p_"))
-                               .select("member_id", "day", (-F.col("visits")).alias("visits"),
-                                       (-F.col("cents")).alias("cents")))
+                               .select("member_id", "day", *[
+                                   (-F.col(c)).alias(c) for c in ("receipts", "visits", "cents")]))
             additions = newer.select(*_contribution_columns())
             deltas = additions if retractions is None else additions.unionByName(retractions)
             attempt = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
             (deltas.where(F.col("member_id").isNotNull())
              .groupBy("member_id", "day")
-             .agg(F.sum("visits").cast("long").alias("visits"),
-                  F.sum("cents").cast("long").alias("cents"))
+             .agg(*[F.sum(c).cast("long").alias(c) for c in ("receipts", "visits", "cents")])
              .withColumn("batch_id", F.lit(batch_id).cast("long"))
              .withColumn("attempt", F.lit(attempt))
              .write.mode("append").parquet(deltas_dir))
-            (newer.select(*TRANSACTION_COLUMNS, "txn_day",
+            (newer.select(*TRANSACTION_COLUMNS, "txn_range",
                           F.lit(batch_id).cast("long").alias("batch_id"))
-             .repartition("txn_day").sortWithinPartitions("txn_id")
-             .write.mode("append").partitionBy("txn_day").parquet(versions_dir))
+             .write.mode("append").partitionBy("txn_range").parquet(versions_dir))
         finally:
             latest.unpersist()
 
     return process
 
 
-def _prior_versions(spark: SparkSession, versions_dir: str, days: list, batch_id: int):
-    """Latest earlier version of each receipt on the given sale days, or None if no log yet.
+def _prior_versions(spark: SparkSession, versions_dir: str, ranges: list, batch_id: int):
+    """Latest earlier version of each receipt in the given ranges, or None if no log yet.
 
-    The version log is partitioned by sale day, so only the days a batch touches are
-    read. A replayed batch may have appended its versions already; those rows carry
+    Only the parts of the log that a batch touches are read. A replayed batch may have appended its versions already; those rows carry
     its batch id and are skipped here, and as exact copies they never change which
     version is latest.
     """
     from pyspark.errors import AnalysisException
 
-    if not days or batch_id == 0:
+    if not ranges or batch_id == 0:
         return None
     try:
         log = spark.read.parquet(versions_dir)
     except AnalysisException:
         return None
-    earlier = log.where(F.col("txn_day").isin(days) & (F.col("batch_id") < batch_id))
-    newest_first = Window.partitionBy("txn_id").orderBy(F.col("ingested_at").desc())
-    return (earlier.withColumn("__v", F.row_number().over(newest_first))
-            .where(F.col("__v") == 1)
-            .select("txn_id", *[F.col(c).alias(f"p_{c}") for c in
-                                ("member_id", "txn_ts", "amount", "ingested_at")]))
+    earlier = log.where(F.col("txn_range").isin(ranges) & (F.col("batch_id") < batch_id))
+    return _newest_versions(earlier).select(
+        "txn_id", *[F.col(c).alias(f"p_{c}") for c in
+                    ("member_id", "txn_ts", "amount", "ingested_at")])
 
 
 def start_member_profile(stream: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -189,7 +169,8 @@ def current_member_profile(spark: SparkSession, out_dir: str,
     newest = deltas.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     days = (deltas.join(newest, ["batch_id", "attempt"], "left_semi")
             .groupBy("member_id", "day")
-            .agg(F.sum("visits").alias("visits"), F.sum("cents").alias("cents")))
+            .agg(*[F.sum(c).alias(c) for c in ("receipts", "visits", "cents")])
+            .where(F.col("receipts") > 0))
     d = as_of
     in_history = F.col("day") < F.lit(d)
     in_year = (F.col("day") >= F.lit(d - dt.timedelta(days=YEAR_DAYS))) & in_history
