@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retainlens.operators import bands, evaluation, insights, ranking, rfm, segments
+from retainlens.operators import bands, evaluation, insights, kmeans, ranking, rfm, segments
 from retainlens.sources import MEMBER_SCHEMA
 
 
@@ -83,9 +84,10 @@ def test_zero_sized_campaign_keeps_its_row(spark):
 
 
 def test_kmeans_finish_raises_when_unfinished(spark):
-    points = spark.createDataFrame([(0.0,), (1.0,), (9.0,)], "z double")
+    points = spark.createDataFrame([(0.0, 0.0, 0.0), (1.0, 0.0, 0.0), (9.0, 0.0, 0.0)],
+                                   "x double, y double, z double")
     with pytest.raises(RuntimeError):
-        segments._lloyd_finish(points, [(0.0,), (1.0,)], ["z"], max_steps=1)
+        kmeans._settle(points, [kmeans.Fit(np.array([(0.0, 0.0, 0.0), (1.0, 0.0, 0.0)]))], 1e-12, 1)
 
 
 def test_recency_score_without_members_is_null(spark):
