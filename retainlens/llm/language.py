@@ -22,6 +22,7 @@ DIMENSIONS = 1024
 UNDETERMINED = "und"
 _LETTERS = 4096
 _MERGE_TASKS = 8
+_ROWS = 512
 
 
 @cache
@@ -84,7 +85,7 @@ def language_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in ta.text_slices(batch):
+            for part in ta.text_slices(batch, max_rows=_ROWS):
                 vectors = document_vectors(part["text"].to_pylist())
                 languages = np.array(part["lang"].to_pylist(), object)
                 for language in set(languages):
@@ -128,7 +129,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in ta.text_slices(batch):
+            for part in ta.text_slices(batch, max_rows=_ROWS):
                 vectors = document_vectors(part["text"].to_pylist())
                 known = vectors.any(axis=1) if names else np.zeros(len(vectors), bool)
                 cosines = vectors @ table.T if names else np.zeros((len(vectors), 1))

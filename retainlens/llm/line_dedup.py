@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from retainlens.llm import textarrays as ta
 from retainlens.llm.seen_twice import maybe_repeated, repeat_filter
-from retainlens.llm.tables import stored
+from retainlens.llm.tables import spares_input_columns, stored
 
 FILTER_BITS = 26
 _FIRST, _SECOND = ta.byte_values(11), ta.byte_values(12)
@@ -71,6 +71,7 @@ def suspected_repeats(docs: DataFrame, bits: np.ndarray, min_chars: int = 1) ->
         suspects, f"doc_id {kind}, text_key long, line int, key1 long, key2 long, first boolean")
 
 
+@spares_input_columns
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
     """The documents without the lines whose key occurs in ``min_docs`` or more of them.
 

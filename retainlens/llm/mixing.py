@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainlens.llm.quality import WHITE_SPACE
-from retainlens.llm.tables import stored
+from retainlens.llm.tables import spares_input_columns, stored
 
 BLOCKS = 1024
 
@@ -57,6 +57,7 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
                       split_quotas(quotas - drawn, shards - left, rng)])
 
 
+@spares_input_columns
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5,
                 max_repeats: int = 2, shards: int = 64, seed: int = 7) -> DataFrame:
     """The documents with their source's target and the shards that draw them.
@@ -130,6 +131,7 @@ def _last_orders(sizes: DataFrame, cuts: list[tuple[str | None, int, float, int]
             .groupBy("source").agg(F.max("_order").alias("last")))
 
 
+@spares_input_columns
 def mixture(mixed: DataFrame, seed: int = 7) -> DataFrame:
     """The mix itself: a row for every draw, shard by shard, shuffled inside each shard.
 

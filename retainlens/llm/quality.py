@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retainlens.llm.tables import spares_input_columns
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Letters of scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, Tai, kana,
@@ -70,6 +72,7 @@ def _repeat_words(words: Column) -> Column:
     return _bind(windows, count)
 
 
+@spares_input_columns
 def rule_ledger(docs: DataFrame) -> DataFrame:
     """The documents with the measurements of ``MEASURES`` and ``failed_rules``, a bit mask.
 

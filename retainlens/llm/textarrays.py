@@ -54,13 +54,13 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return table[:size]
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text",
-                max_bytes: int = _MAX_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = _MAX_BYTES,
+                max_rows: int = 1 << 31) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows of about ``max_bytes`` of text; a longer text stands alone."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total, first = 0, 0
     for row, size in enumerate(sizes.tolist()):
-        if total and total + size > max_bytes:
+        if total and total + size > max_bytes or row - first >= max_rows:
             yield batch.slice(first, row - first)
             total, first = 0, row
         total += size

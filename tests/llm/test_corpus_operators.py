@@ -146,6 +146,33 @@ def test_mix_meets_targets_and_reruns_agree(docs):
     assert mixing.source_targets([100, 10], [1, 1], 165).tolist() == [145, 20]
 
 
+def test_mix_takes_about_its_target_of_each_source(spark):
+    table = spark.createDataFrame(
+        [(at, _text(at, 20 + at % 60), "abc"[at % 7 // 3]) for at in range(900)],
+        "doc_id long, text string, source string")
+    taken, sizes, targets = collections.Counter(), collections.Counter(), {}
+    for row in mixing.mix_sources(table).collect():
+        assert row.size == len(row.text.split())
+        taken[row.source] += row.size * len(row.draws)
+        sizes[row.source] += row.size
+        targets[row.source] = row.target
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
+    for source, target in targets.items():
+        assert target <= 2 * sizes[source]
+        assert abs(taken[source] - target) <= 80
+
+
+@pytest.mark.parametrize("operator", [
+    line_dedup.drop_common_lines, quality.rule_ledger, mixing.mix_sources])
+def test_input_columns_named_like_internal_ones_stay(docs, operator):
+    names = ["_dropped", "_id", "_key", "_words", "_lines", "_block", "_order", "_plan", "_last"]
+    wider = docs.selectExpr("*", *[f"doc_id + {at} AS {name}" for at, name in enumerate(names)])
+    plain = {row.doc_id: row for row in operator(docs).collect()}
+    for row in operator(wider).collect():
+        assert [row[name] for name in names] == [row.doc_id + at for at in range(len(names))]
+        assert all(row[name] == value for name, value in plain[row.doc_id].asDict().items())
+
+
 def test_quality_measurements_and_ablations(docs, rows):
     ledger = quality.rule_ledger(docs)
     found = {r.doc_id: r for r in ledger.collect()}
@@ -155,8 +182,11 @@ def test_quality_measurements_and_ablations(docs, rows):
         counts = collections.Counter(windows)
         repeated = {at + k for at, w in enumerate(windows) if counts[w] > 1 for k in range(3)}
         got = found[row[0]]
+        lines = [x for x in (row[1] or "").split("\n") if x.strip(" \t\n\x0b\x0c\r")]
         assert (got.n_words, got.word_chars, got.n_repeat_words) == (
             len(words), sum(map(len, words)), len(repeated))
+        assert (got.n_symbols, got.n_dup_lines) == (
+            len(re.findall(r"[#*$%&|<>]", row[1] or "")), len(lines) - len(set(lines)))
     failed = {r.rule: r.failed for r in quality.ablations(ledger).collect()}
     assert failed["too_few_words"] == sum(r.n_words < 50 for r in found.values())
 
@@ -231,6 +261,19 @@ def test_language_is_right_on_held_out_documents(spark, data_root):
     assert np.mean([r.lang == r.lang_pred for r in found]) > 0.95
 
 
+def test_language_profiles_match_a_plain_bundle():
+    texts = [_text(at, 3) for at in range(40)] + [None, "", "42", "Ab"]
+    vectors = language._letter_vectors().astype(int)
+    for text, found in zip(texts, language.document_vectors(texts)):
+        total = np.zeros(language.DIMENSIONS)
+        padded = f" {(text or '').lower()} "
+        codes = [1 + ord(c) % 4095 if c.isalpha() else 0 for c in padded]
+        for a, b, c in zip(codes, codes[1:], codes[2:]):
+            if b:
+                total += np.roll(vectors[a], 2) * np.roll(vectors[b], 1) * vectors[c]
+        assert found == pytest.approx(total / max(np.linalg.norm(total), 1e-9), abs=1e-5)
+
+
 def test_licence_notices_are_named(docs, rows):
     found = licenses.find_licenses(docs, licenses.train_notice_model(docs)).collect()
     assert {r.doc_id for r in found if r.notices} == {
