@@ -141,7 +141,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 def _examples(ordinary: list[str], rng: np.random.Generator) -> tuple[list[str], np.ndarray]:
     """Training texts and their class: the families, other licences, and no licence."""
-    filler = [word for text in ordinary for word in text.split()] or ["word"]
+    filler = np.array([word for text in ordinary for word in text.split()] or ["word"])
     texts, classes = [], []
     for number, notices in enumerate([*NOTICES.values(), OTHER_NOTICES, OTHER_SENTENCES]):
         for notice in notices:
@@ -186,24 +186,19 @@ def train_notice_model(docs: DataFrame, seed: int = 3) -> np.ndarray:
 
     teach = rng.random(len(texts)) > 0.2
     used, column = np.unique(grams, return_inverse=True)
-    by_example, by_column = np.argsort(example, kind="stable"), np.argsort(column, kind="stable")
-    example_starts = np.searchsorted(example[by_example], np.arange(len(texts)))
-    column_starts = np.searchsorted(column[by_column], np.arange(len(used)))
-    wanted = np.eye(len(NOTICES) + 2)[classes]
-    weights = np.zeros((len(used), wanted.shape[1]))
+    counts = np.zeros((len(texts), len(used)), np.float32)
+    np.add.at(counts, (example, column), 1)
+    wanted = np.eye(len(NOTICES) + 2, dtype=np.float32)[classes]
+    weights = np.zeros((len(used), wanted.shape[1]), np.float32)
     total = np.zeros_like(weights)
-
-    def scores() -> np.ndarray:
-        return np.add.reduceat(weights[column[by_example]], example_starts)
-
     for _ in range(60):
-        error = np.where(teach[:, None], _softmax(scores()) - wanted, 0)
-        slope = np.add.reduceat(error[example[by_column]], column_starts) + 1e-3 * weights
+        error = np.where(teach[:, None], _softmax(counts @ weights) - wanted, 0)
+        slope = counts.T @ error + 1e-3 * weights
         total += slope**2
         weights -= 0.3 * slope / np.sqrt(total + 1e-8)
 
     def loss(scale: float) -> float:
-        chance = _softmax(scores()[~teach] * scale)[np.arange((~teach).sum()), classes[~teach]]
+        chance = _softmax(counts[~teach] @ weights * scale)[wanted[~teach] > 0]
         return -np.log(chance + 1e-12).mean()
 
     table = np.zeros((_BUCKETS + 1, weights.shape[1]), np.float32)
@@ -225,11 +220,13 @@ def _may_grant(text: str) -> bool:
 
 _PAIRS = [(family, _word_pairs(notice)) for family, notices in NOTICES.items()
           for notice in notices]
+#: Word pair -> what it tells of a family: less, the more families use it.
+_TELLS = {pair: 1 / len({family for family, known in _PAIRS if pair in known})
+          for _, pairs in _PAIRS for pair in pairs}
 
 
 def _weight(pairs: set[tuple[str, str]]) -> float:
-    """Sum over word pairs, each worth less the more families use it."""
-    return sum(1 / len({family for family, known in _PAIRS if pair in known}) for pair in pairs)
+    return sum(map(_TELLS.__getitem__, pairs))
 
 
 _WEIGHTS = [_weight(pairs) for _, pairs in _PAIRS]
