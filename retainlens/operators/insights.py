@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retainlens.functions import round_half_even, safe_divide
+from retainlens.functions import normalize_label, round_half_even, safe_divide
 
 # Revenue recovery: yearly value of a retained member and the assumed win-back rate.
 RETAINED_ANNUAL_VALUE = 130.0
@@ -165,6 +165,20 @@ def churn_rate_by_region(members: DataFrame, stores: DataFrame,
                  F.avg("monetary_annual").alias("avg_monetary")))
 
 
+def churn_by_membership_type(members: DataFrame) -> DataFrame:
+    """Observed churn rate and mean spend by membership type.
+
+    ``members`` must carry the account's ``membership_type``, of which case and surrounding
+    white space do not count. A missing or other type is ``unknown``.
+    """
+    kind = F.initcap(normalize_label("membership_type"))
+    known = F.when(kind.isin("Standard", "Executive", "Business"), kind).otherwise("unknown")
+    return (members.groupBy(known.alias("membership_type"))
+            .agg(F.count(F.lit(1)).alias("members"),
+                 F.avg(F.col("churned").cast("double")).alias("churn_rate"),
+                 F.avg("monetary_annual").alias("avg_monetary")))
+
+
 def store_churn_ranking(members: DataFrame, stores: DataFrame, top: int = 20,
                         min_members: int = 1, store_col: str = "home_store_id") -> DataFrame:
     """The ``top`` home stores by observed churn rate of their members, with counts.

@@ -134,6 +134,12 @@ def churn_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.churn_rate_by_region(built, read_table(spark, data_dir, "stores"))
 
 
+def churn_by_membership_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed churn and spend of built members by membership type, to tell bulk buyers apart."""
+    return insights.churn_by_membership_type(
+        _built_members(spark, data_dir, keep=("membership_type",)))
+
+
 def store_churn_ranking(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Top home stores by observed churn rate of members built from receipts."""
     built = _built_members(spark, data_dir, keep=("home_store_id",))

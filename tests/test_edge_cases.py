@@ -98,3 +98,14 @@ def test_recency_score_without_members_is_null(spark):
 def test_percentiles_are_not_rounded(spark):
     rows = spark.createDataFrame([(0, 0.0), (1, 1e-8)], "id long, v double")
     assert ranking.exact_percentiles(rows, "v", [0.5], "id") == [5e-9]
+
+
+def test_membership_types_count_alike_in_any_spelling(spark):
+    kinds = ["Business", " business\t", "EXECUTIVE", "standard", "Trial", None]
+    members = _members(spark, [(f"M{at}", 0, "low", 9, 3, 10.0 * at, at % 2) for at in range(6)])
+    typed = members.withColumn("membership_type", F.element_at(
+        F.array(*map(F.lit, kinds)), F.substring("member_id", 2, 1).cast("int") + 1))
+    found = {row["membership_type"]: tuple(row)[1:]
+             for row in insights.churn_by_membership_type(typed).collect()}
+    assert found == {"Business": (2, 0.5, 5.0), "Executive": (1, 0.0, 20.0),
+                     "Standard": (1, 1.0, 30.0), "unknown": (2, 0.5, 45.0)}
