@@ -17,13 +17,14 @@ from fractions import Fraction
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainlens.functions import unit_hash
+from retainlens.operators.boosting import fit_boosted_trees
 from retainlens.operators.ranking import global_rank
 from retainlens.sources.files import replace_output
 
@@ -137,8 +138,7 @@ def fit_churn_model(train: DataFrame, classifier: str = "gbt", params: dict | No
     """
     data = train.withColumn("__label", F.col(label_col).cast("double"))
     if classifier == "gbt":
-        settings = {**GBT_PARAMS, **(params or {})}
-        model = GBTClassifier(featuresCol="features", labelCol="__label", **settings)
+        model = None
     elif classifier == "forest":
         weights = class_weights(train, label_col)
         weight = F.create_map(*[x for c, w in sorted(weights.items())
@@ -153,7 +153,12 @@ def fit_churn_model(train: DataFrame, classifier: str = "gbt", params: dict | No
     try:
         encoder, *derived = feature_stages()
         encoder = encoder.fit(members if members is not None else data)
-        return Pipeline(stages=[encoder, *derived, model]).fit(data)
+        if model is not None:
+            return Pipeline(stages=[encoder, *derived, model]).fit(data)
+        features = PipelineModel([encoder, *derived])
+        trees = fit_boosted_trees(features.transform(data), "member_id", "__label",
+                                  **{**GBT_PARAMS, **(params or {})})
+        return PipelineModel([*features.stages, trees])
     finally:
         data.unpersist()
 
