@@ -9,12 +9,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retainlens.operators.boosting import fit_boosted_trees
 from retainlens.operators.churn_model import GBT_PARAMS, churn_probability
 
 FORECAST_FROM = dt.date(2024, 7, 1)
@@ -41,15 +41,14 @@ def fit_renewal_model(train: DataFrame, params: dict | None = None) -> PipelineM
     """Boosted trees that predict ``churned`` from a term's figures when its renewal opened."""
     bands = StringIndexerModel.from_labels(["high", "low", "medium"], "visit_frequency",
                                            "__band_index", handleInvalid="keep")
-    # boosting samples rows by position, so the same terms must always lie the same way
-    data = (train.withColumn("__label", F.col("churned").cast("double"))
-            .repartitionByRange("term_id").sortWithinPartitions("term_id")
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    classifier = GBTClassifier(featuresCol="features", labelCol="__label",
-                               **{**GBT_PARAMS, **(params or {})})
+    features = PipelineModel([bands, SQLTransformer(statement=_DERIVE_SQL),
+                              VectorAssembler(inputCols=FEATURES, outputCol="features")])
+    data = train.withColumn("__label", F.col("churned").cast("double")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        return Pipeline(stages=[bands, SQLTransformer(statement=_DERIVE_SQL), VectorAssembler(
-            inputCols=FEATURES, outputCol="features"), classifier]).fit(data)
+        trees = fit_boosted_trees(features.transform(data), "term_id", "__label",
+                                  **{**GBT_PARAMS, **(params or {})})
+        return PipelineModel([*features.stages, trees])
     finally:
         data.unpersist()
 
