@@ -16,19 +16,29 @@ from retainlens.sources import read_table
 from retainlens.streaming import transactions as streams
 
 
-def arrival_files(receipts: DataFrame, out_dir: str) -> str:
-    """Write receipts into one folder for each quarter of arrival, the oldest first."""
-    quarter = F.date_trunc("quarter", F.col("ingested_at"))
-    starts = sorted(r[0] for r in receipts.select(quarter).distinct().collect())
+def arrival_files(receipts: DataFrame, out_dir: str, files: int = 8) -> str:
+    """Write receipts into one folder for each quarter of arrival, the oldest first.
+
+    The log is read once, to sort it by quarter; each folder then reads its own quarter only.
+    A folder has ``files`` files at most, however many receipts arrived.
+    """
+    spark, by_quarter = receipts.sparkSession, f"{out_dir}-by-quarter"
+    (receipts.withColumn("quarter", F.to_date(F.date_trunc("quarter", F.col("ingested_at"))))
+     .write.partitionBy("quarter").parquet(by_quarter))
+    dealt = spark.read.parquet(by_quarter)
+    starts = sorted(r["quarter"] for r in dealt.select("quarter").distinct().collect())
     for at, start in enumerate(starts):
-        receipts.where(quarter == F.lit(start)).write.parquet(f"{out_dir}/part={at:05d}")
+        (dealt.where(F.col("quarter") == F.lit(start)).drop("quarter").coalesce(files)
+         .write.parquet(f"{out_dir}/part={at:05d}"))
     return out_dir
 
 
 def _replayed(spark: SparkSession, data_dir: str, start: Callable) -> str:
     work = new_work_dir(spark, "replay")
-    source = arrival_files(read_table(spark, data_dir, "pos_transactions"), f"{work}/arrivals")
-    query = start(streams.receipt_stream(spark, f"{source}/*", files_per_trigger=4),
+    files = spark.sparkContext.defaultParallelism
+    source = arrival_files(read_table(spark, data_dir, "pos_transactions"), f"{work}/arrivals",
+                           files)
+    query = start(streams.receipt_stream(spark, f"{source}/*", files_per_trigger=files),
                   f"{work}/out", f"{work}/checkpoint")
     query.awaitTermination()
     if query.exception() is not None:

@@ -32,6 +32,8 @@ from retainlens.sources import POS_TRANSACTIONS_SCHEMA
 
 # Receipt numbers in one part of the version log.
 RECEIPTS_PER_RANGE = 1_000_000
+# What the version log keeps of a receipt: all that its contribution to the profile depends on.
+VERSION_COLUMNS = ["txn_id", "member_id", "txn_ts", "amount", "ingested_at"]
 
 
 def receipt_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -41,9 +43,9 @@ def receipt_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
             .parquet(source_dir))
 
 
-def _newest_versions(receipts: DataFrame) -> DataFrame:
+def _newest_versions(receipts: DataFrame, arrival: str = "ingested_at") -> DataFrame:
     """One row per receipt number: the one that arrived last."""
-    newest_first = Window.partitionBy("txn_id").orderBy(F.col("ingested_at").desc())
+    newest_first = Window.partitionBy("txn_id").orderBy(F.col(arrival).desc())
     return (receipts.withColumn("__v", F.row_number().over(newest_first))
             .where(F.col("__v") == 1).drop("__v"))
 
@@ -93,25 +95,22 @@ def _profile_batch(out_dir: str):
     versions_dir, deltas_dir = f"{out_dir}/versions", f"{out_dir}/deltas"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = _newest_versions(batch).withColumn(
-            "txn_range", F.floor(F.col("txn_id") / RECEIPTS_PER_RANGE)).persist()
+        txn_range = F.floor(F.col("txn_id") / RECEIPTS_PER_RANGE).alias("txn_range")
+        ranges = [r["txn_range"] for r in batch.select(txn_range).distinct().collect()]
+        newer = _newest_versions(batch.select(*VERSION_COLUMNS, txn_range))
+        prior = _prior_versions(batch.sparkSession, versions_dir, ranges, batch_id)
+        if prior is not None:
+            newer = _newest_versions(newer.join(prior, "txn_id", "left"), "p_ingested_at").where(
+                F.col("p_ingested_at").isNull() | (F.col("ingested_at") > F.col("p_ingested_at")))
+        newer = newer.persist()
         try:
-            ranges = [r["txn_range"] for r in latest.select("txn_range").distinct().collect()]
-            prior = _prior_versions(spark, versions_dir, ranges, batch_id)
-            if prior is None:
-                newer = latest.withColumn("p_ingested_at", F.lit(None).cast("timestamp_ntz"))
-                retractions = None
-            else:
-                joined = latest.join(prior, "txn_id", "left")
-                newer = joined.where(F.col("p_ingested_at").isNull()
-                                     | (F.col("ingested_at") > F.col("p_ingested_at")))
-                retractions = (newer.where(F.col("p_ingested_at").isNotNull())
-                               .select(*_contribution_columns("p_"))
-                               .select("member_id", "day", *[
-                                   (-F.col(c)).alias(c) for c in ("receipts", "visits", "cents")]))
-            additions = newer.select(*_contribution_columns())
-            deltas = additions if retractions is None else additions.unionByName(retractions)
+            deltas = newer.select(*_contribution_columns())
+            if prior is not None:
+                deltas = deltas.unionByName(
+                    newer.where(F.col("p_ingested_at").isNotNull())
+                    .select(*_contribution_columns("p_"))
+                    .select("member_id", "day", *[
+                        (-F.col(c)).alias(c) for c in ("receipts", "visits", "cents")]))
             attempt = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
             (deltas.where(F.col("member_id").isNotNull())
              .groupBy("member_id", "day")
@@ -119,21 +118,23 @@ def _profile_batch(out_dir: str):
              .withColumn("batch_id", F.lit(batch_id).cast("long"))
              .withColumn("attempt", F.lit(attempt))
              .write.mode("append").parquet(deltas_dir))
-            (newer.select(*TRANSACTION_COLUMNS, "txn_range",
+            # dealt by range, so that a batch adds few files to each
+            (newer.select(*VERSION_COLUMNS, "txn_range",
                           F.lit(batch_id).cast("long").alias("batch_id"))
+             .hint("rebalance", "txn_range")
              .write.mode("append").partitionBy("txn_range").parquet(versions_dir))
         finally:
-            latest.unpersist()
+            newer.unpersist()
 
     return process
 
 
 def _prior_versions(spark: SparkSession, versions_dir: str, ranges: list, batch_id: int):
-    """Latest earlier version of each receipt in the given ranges, or None if no log yet.
+    """Earlier versions of the receipts in the given ranges, or None if no log yet.
 
-    Only the parts of the log that a batch touches are read. A replayed batch may have appended its versions already; those rows carry
-    its batch id and are skipped here, and as exact copies they never change which
-    version is latest.
+    Only the parts of the log that a batch touches are read. A replayed batch may have appended
+    its versions already; those rows carry its batch id and are skipped here, and as exact
+    copies they never change which version is latest.
     """
     from pyspark.errors import AnalysisException
 
@@ -144,7 +145,7 @@ def _prior_versions(spark: SparkSession, versions_dir: str, ranges: list, batch_
     except AnalysisException:
         return None
     earlier = log.where(F.col("txn_range").isin(ranges) & (F.col("batch_id") < batch_id))
-    return _newest_versions(earlier).select(
+    return earlier.select(
         "txn_id", *[F.col(c).alias(f"p_{c}") for c in
                     ("member_id", "txn_ts", "amount", "ingested_at")])
 

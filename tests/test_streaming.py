@@ -7,6 +7,7 @@ import datetime as dt
 from retainlens.operators import activity, cleaning
 from retainlens.session import new_work_dir
 from retainlens.sources import POS_TRANSACTIONS_SCHEMA
+from retainlens.streaming import replay
 from retainlens.streaming import transactions as streams
 
 
@@ -40,3 +41,16 @@ def test_corrections_replace_earlier_versions(spark):
         sorted(clean.collect(), key=str)
     assert sorted(streams.current_member_profile(spark, f"{work}/profile").collect(), key=str) == \
         sorted(activity.member_activity_profile(clean).collect(), key=str)
+
+
+def test_replay_takes_one_batch_for_each_quarter(spark):
+    """More receipts, in more input files, make larger batches, not more of them."""
+    day = dt.date(2024, 1, 10)
+    rows = [_receipt(n, n % 7, day, 1.0, day + dt.timedelta(days=90 * (n % 3))) for n in range(300)]
+    work = new_work_dir(spark, "replay-test")
+    spark.createDataFrame(rows, POS_TRANSACTIONS_SCHEMA).repartition(12).write.parquet(
+        f"{work}/data/pos_transactions.parquet")
+    out = replay._replayed(spark, f"{work}/data", streams.start_member_profile)
+    batches = spark.read.parquet(f"{out}/deltas").select("batch_id").distinct()
+    assert batches.count() <= 3
+    assert streams.current_member_profile(spark, out).count() == 7
