@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 START_POINTS = 10_000
 _SAMPLE_MOVES = 200
 #: Points for each task, and points compared with all centres at once.
-TASK_POINTS = 1_000_000
+TASK_POINTS = 50_000
 _CHUNK = 4096
 _SUMS = ("fit int, cluster int, n long, x double, y double, z double, ss double, far_ss double, "
          "far array<double>")
@@ -41,6 +41,20 @@ class Fit:
         return float(self.within_ss.sum())
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point the nearest centre, the first of equals, and its squared distance.
+
+    Points are columns: one centre at a time is compared with all of them.
+    """
+    nearest, least = np.zeros(points.shape[1], np.int64), np.full(points.shape[1], np.inf)
+    for at, centre in enumerate(centres):
+        distance = sum((values - place) ** 2 for values, place in zip(points, centre))
+        closer = distance < least
+        np.copyto(nearest, at, where=closer)
+        np.copyto(least, distance, where=closer)
+    return nearest, least
+
+
 def _start(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """``k`` centres to start from: sample points far apart, moved to fit the sample.
 
@@ -53,8 +67,9 @@ def _start(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.nda
     while len(centres) < k:
         centres = np.vstack([centres, sample[rng.choice(len(sample), p=distance / distance.sum())]])
         distance = np.minimum(distance, ((sample - centres[-1]) ** 2).sum(axis=1))
+    columns = np.ascontiguousarray(sample.T)
     for _ in range(_SAMPLE_MOVES):
-        nearest = sum((sample[:, d, None] - centres[:, d]) ** 2 for d in range(3)).argmin(axis=1)
+        nearest, _ = _nearest(columns, centres)
         members = np.bincount(nearest, weights, k)
         means = np.column_stack([np.bincount(nearest, weights * sample[:, d], k) for d in range(3)])
         if not members.all():
@@ -77,17 +92,16 @@ def _pass(points: DataFrame, fits: Sequence[Fit]) -> list[np.ndarray]:
             values = np.column_stack([column.to_numpy() for column in batch.columns])
             for at in range(0, len(values), _CHUNK):
                 x = values[at:at + _CHUNK]
+                columns = np.ascontiguousarray(x.T)
                 for c, total, most in zip(centres, totals, far):
-                    distance = sum((x[:, d, None] - c[:, d]) ** 2 for d in range(3))
-                    nearest = distance.argmin(axis=1)
-                    own = distance[np.arange(len(x)), nearest]
-                    for d, weight in enumerate((None, *x.T, own)):
+                    nearest, own = _nearest(columns, c)
+                    for d, weight in enumerate((None, *columns, own)):
                         total[:, d] += np.bincount(nearest, weight, len(c))
-                    order = np.argsort(own, kind="stable")
+                    order = np.flatnonzero(own > most[nearest, 0])  # few, after the first points
+                    order = order[np.argsort(own[order], kind="stable")]
                     best = np.full(len(c), -1)
                     best[nearest[order]] = order
                     found = np.flatnonzero(best >= 0)
-                    found = found[own[best[found]] > most[found, 0]]
                     most[found] = np.column_stack([own, x])[best[found]]
         rows = np.concatenate([np.column_stack([np.full(len(t), i), np.arange(len(t)), t, m[:, 0]])
                                for i, (t, m) in enumerate(zip(totals, far))])
@@ -149,8 +163,10 @@ def fit_clusters(points: DataFrame, coordinates: Sequence[str], ks: Sequence[int
     """
     points = points.select(*[F.col(c).cast("double").alias(c) for c in coordinates])
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    dealt = points
     try:
-        dealt = points.coalesce(-(-max(points.count(), 1) // TASK_POINTS))
+        tasks = -(-max(points.count(), 1) // TASK_POINTS)
+        dealt = points.repartition(tasks).persist(StorageLevel.MEMORY_AND_DISK)
         rows = (points.groupBy(*coordinates).count()
                 .orderBy(F.xxhash64(*coordinates), *coordinates).limit(START_POINTS).collect())
         sample = np.array([tuple(row) for row in rows], float).reshape(-1, 4)
@@ -172,4 +188,5 @@ def fit_clusters(points: DataFrame, coordinates: Sequence[str], ks: Sequence[int
                 _settle(dealt, [best[k]], 1e-12, 10_000)
         return best
     finally:
+        dealt.unpersist()
         points.unpersist()
