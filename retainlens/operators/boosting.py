@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bins of a feature, and the rows whose values set the limits between them.
-BINS = 32
+BIN_BITS = 5
+BINS = 2 ** BIN_BITS
 LIMIT_ROWS = 10_000
 #: Most training rows in one block, and trees between two checkpoints.
 TASK_ROWS = 1_000_000
@@ -63,46 +64,58 @@ def _sampled(keys: np.ndarray, seed: int, share: float) -> np.ndarray:
 
 @dataclass
 class Block:
-    """Training rows of one task, with the target and the row sample of the next tree."""
+    """Training rows of one task, with the target and the row sample of the next tree.
+
+    ``pairs`` holds the bins of two features in one number, so that one pass sums both.
+    """
     key: np.ndarray
-    bins: np.ndarray
+    pairs: np.ndarray
     label: np.ndarray
     margin: np.ndarray
     target: np.ndarray | None = None
     drawn: np.ndarray | None = None
+    node: np.ndarray | None = None
+    level: int = 0
 
     def aim(self, at: int, seed: int, share: float) -> Block:
         """Sets the target of tree number ``at``: what the trees before it leave to explain."""
         y = self.label
         target = np.rint(4 * y / (1 + np.exp(2 * y * self.margin)) / _STEP) * _STEP if at else y
-        self.target = target.astype(np.float32)  # holds multiples of _STEP up to 4 exactly
-        self.drawn = np.flatnonzero(_sampled(self.key, seed + at, share)).astype(np.int32)
-        return self
-
-    def node(self, tree: Tree, rows: np.ndarray, levels: int) -> np.ndarray:
-        """Where the rows stand among the nodes of a level."""
-        node = np.zeros(len(rows), np.int64)
-        for level in range(levels):
-            at = node + 2 ** level - 1
-            node = 2 * node + (self.bins[tree.feature[at], rows] > tree.last[at])
-        return node
+        drawn = np.flatnonzero(_sampled(self.key, seed + at, share)).astype(np.int32)
+        # 32 bits hold multiples of _STEP up to 4 exactly
+        return replace(self, target=target.astype(np.float32), drawn=drawn, node=None, level=0)
+
+    def descend(self, tree: Tree, level: int) -> np.ndarray:
+        """Where the rows stand among the nodes of a level, going on from the last one asked for."""
+        if self.node is None:
+            self.node = np.zeros(len(self.key), np.int64)
+        every, pairs = np.arange(len(self.key)), self.pairs.ravel()
+        for above in range(self.level, level):
+            at = slice(2 ** above - 1, 2 ** (above + 1) - 1)
+            feature, last = tree.feature[at], tree.last[at].astype(np.uint16)
+            both = pairs.take((feature // 2 * len(every)).take(self.node) + every)
+            shift = np.where(feature % 2, 0, BIN_BITS).astype(np.uint16).take(self.node)
+            self.node = 2 * self.node + ((both >> shift) % BINS > last.take(self.node))
+        self.level = level
+        return self.node
 
     def sums(self, tree: Tree, level: int, chosen: np.ndarray, width: int) -> np.ndarray:
         """Sampled rows and their targets, summed for one child of each node, feature and bin."""
-        node = self.node(tree, self.drawn, level)
-        mine = (node & 1) == chosen[node >> 1]
-        rows, first = self.drawn[mine], (node[mine] >> 1) * BINS
-        weight, out = self.target[rows], np.empty((2, len(chosen), width, BINS))
-        for i in range(width):
-            key = first + self.bins[i][rows]
-            out[0, :, i] = np.bincount(key, minlength=len(chosen) * BINS).reshape(-1, BINS)
-            out[1, :, i] = np.bincount(key, weight, len(chosen) * BINS).reshape(-1, BINS)
-        return out
+        node = self.descend(tree, level).take(self.drawn)
+        mine = np.flatnonzero((node & 1) == chosen.take(node >> 1))
+        rows, first = self.drawn.take(mine), (node.take(mine) >> 1) * BINS ** 2
+        weight = self.target.take(rows).astype(float)
+        out = np.empty((2, len(chosen), width + 1, BINS))
+        for i in range(0, width, 2):
+            key = first + self.pairs[i // 2].take(rows)
+            for total, weights in zip(out, (None, weight)):
+                both = np.bincount(key, weights, len(chosen) * BINS ** 2).reshape(-1, BINS, BINS)
+                total[:, i], total[:, i + 1] = both.sum(axis=2), both.sum(axis=1)
+        return out[:, :, :width]
 
     def add(self, tree: Tree) -> Block:
         """Adds a finished tree to what is predicted."""
-        leaf = self.node(tree, np.arange(len(self.key)), tree.depth)
-        return replace(self, margin=self.margin + tree.value[leaf])
+        return replace(self, margin=self.margin + tree.value.take(self.descend(tree, tree.depth)))
 
 
 class Tree:
@@ -134,17 +147,26 @@ class Tree:
             at = slice(nodes - 1, 2 * nodes - 1)
             self.feature[at] = np.where(split, best // BINS, 0)
             self.last[at] = np.where(split, best % BINS, BINS)
+            whole = np.stack([n.ravel(), total.ravel()])
+            lefts = np.stack([left_n, left]).reshape(2, nodes, -1)[:, every, best]
+            lefts = np.where(split, lefts, whole)
+            if level + 1 == self.depth:  # the last splits already tell the totals of the leaves
+                n, total = np.stack([lefts, whole - lefts], axis=2).reshape(2, -1)
+                self.value = total / np.maximum(n, 1)
+                return self
             # only the smaller child of each node is summed; its sibling has the rest
-            in_left = np.where(split, left_n.reshape(nodes, -1)[every, best], n.ravel())
-            smaller = (2 * in_left > n.ravel()).astype(int)
-            width = width if level + 1 < self.depth else 1  # leaves only need their totals
+            smaller = (2 * lefts[0] > whole[0]).astype(int)
             part = sums_of(self, level + 1, smaller, width)
             both = np.empty((2, nodes, 2, width, BINS))
-            both[:, every, smaller], both[:, every, 1 - smaller] = part, sums[:, :, :width] - part
+            both[:, every, smaller], both[:, every, 1 - smaller] = part, sums - part
             sums = both.reshape(2, 2 * nodes, width, BINS)
-        n, total = sums[:, :, 0].sum(axis=2)
-        self.value = total / np.maximum(n, 1)
-        return self
+
+
+def paired(bins: np.ndarray) -> np.ndarray:
+    """The bins of features 0 and 1, 2 and 3 and so on in one number each."""
+    pairs = bins[::2].astype(np.uint16) << BIN_BITS
+    pairs[:len(bins) // 2] |= bins[1::2]
+    return pairs
 
 
 def _blocks(rows: DataFrame, limits: list[np.ndarray]) -> DataFrame:
@@ -160,8 +182,8 @@ def _blocks(rows: DataFrame, limits: list[np.ndarray]) -> DataFrame:
                                   for cuts, column in zip(limits, x.T)]))
         if keys:
             y = (2 * np.concatenate(labels) - 1).astype(np.int8)
-            block = Block(np.concatenate(keys).view(np.uint64), np.concatenate(bins, axis=1), y,
-                          np.zeros(len(y)))
+            block = Block(np.concatenate(keys).view(np.uint64),
+                          paired(np.concatenate(bins, axis=1)), y, np.zeros(len(y)))
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block)])], ["block"])
 
     return rows.mapInArrow(pack, "block binary")
@@ -171,7 +193,8 @@ def _boost_in_task(block: Block, width: int, trees: int, depth: int, rate: float
                    seed: int) -> list[Tree]:
     grown = []
     for at in range(trees):
-        tree = Tree(depth).grow(width, block.aim(at, seed, share).sums)
+        block = block.aim(at, seed, share)
+        tree = Tree(depth).grow(width, block.sums)
         tree.value *= rate if at else 1.0
         block = block.add(tree)
         grown.append(tree)

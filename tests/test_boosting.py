@@ -48,3 +48,12 @@ def test_more_trees_take_no_more_jobs(spark, rows):
     _, few = _jobs(spark, "few", lambda: boosting.fit_boosted_trees(rows, "id", "y", maxIter=2))
     _, more = _jobs(spark, "more", lambda: boosting.fit_boosted_trees(rows, "id", "y", maxIter=40))
     assert more == few
+
+
+def test_spread_rows_take_one_job_for_each_level(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "TASK_ROWS", 1000)
+    _, few = _jobs(spark, "two", lambda: boosting.fit_boosted_trees(
+        rows, "id", "y", maxIter=2, maxDepth=3))
+    _, more = _jobs(spark, "six", lambda: boosting.fit_boosted_trees(
+        rows, "id", "y", maxIter=6, maxDepth=3))
+    assert more - few == 4 * 3
