@@ -571,10 +571,9 @@ def retention_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build members from receipts, score them, export the reports; each stage reads the last."""
     work = new_work_dir(spark, "end-to-end")
     members_path = jobs.build_members_job(spark, data_dir, f"{work}/members")
-    members = read_member_table(spark, members_path, MEMBER_SCHEMA)
-    split = _split_members(members)
-    model, _ = _fitted_model(spark, data_dir, "built", split)
-    scoring = jobs.score_members_job(spark, members_path, f"{work}/scored", model=model)
+    scoring = jobs.score_members_job(
+        spark, members_path, f"{work}/scored",
+        fit=lambda split: _fitted_model(spark, data_dir, "built", split)[0])
     exported = jobs.export_reports_job(spark, scoring.outputs.paths["scored"], f"{work}/reports")
     return _report_rows(spark, exported)
 

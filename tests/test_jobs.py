@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from retainlens.operators import churn_model
 from retainlens.plans import jobs, queries
 from retainlens.session import new_work_dir
 from retainlens.sources import (
@@ -139,3 +140,18 @@ def test_segment_migration_counts_members_built_at_both_dates(spark, medium_dir)
     assert sum(r["members"] for r in rows) == both
     names = {"Hibernating", "At Risk", "Potential", "Loyal", "Champions"}
     assert {r["segment_before"] for r in rows} <= names and {r["segment_after"] for r in rows} <= names
+
+
+def _splits_of(query, spark, data_dir, monkeypatch):
+    """How often a query splits the members; with two trees, to keep it short."""
+    split, calls = churn_model.stratified_split, []
+    monkeypatch.setitem(churn_model.GBT_PARAMS, "maxIter", 2)
+    monkeypatch.setattr(queries, "_FITTED", {})
+    monkeypatch.setattr(churn_model, "stratified_split",
+                        lambda *args, **kw: calls.append(1) or split(*args, **kw))
+    assert query(spark, data_dir).count()
+    return len(calls)
+
+
+def test_end_to_end_scores_and_splits_members_once(spark, small_dir, monkeypatch):
+    assert _splits_of(queries.retention_end_to_end, spark, small_dir, monkeypatch) == 1
