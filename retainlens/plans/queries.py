@@ -539,10 +539,9 @@ def score_members(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "scoring")
     members_path = jobs.snapshot_members_job(spark, data_dir, f"{work}/members",
                                              quarantine_path=f"{work}/quarantine")
-    members = read_member_table(spark, members_path, MEMBER_SCHEMA)
-    split = _split_members(members)
-    model, _ = _fitted_model(spark, data_dir, "snapshot", split)
-    return jobs.score_members_job(spark, members_path, f"{work}/scored", model=model).scored
+    return jobs.score_members_job(
+        spark, members_path, f"{work}/scored",
+        fit=lambda split: _fitted_model(spark, data_dir, "snapshot", split)[0]).scored
 
 
 def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,3 +155,7 @@ def _splits_of(query, spark, data_dir, monkeypatch):
 
 def test_end_to_end_scores_and_splits_members_once(spark, small_dir, monkeypatch):
     assert _splits_of(queries.retention_end_to_end, spark, small_dir, monkeypatch) == 1
+
+
+def test_score_members_scores_and_splits_members_once(spark, small_dir, monkeypatch):
+    assert _splits_of(queries.score_members, spark, small_dir, monkeypatch) == 1
