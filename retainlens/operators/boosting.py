@@ -1,11 +1,12 @@
 """Gradient-boosted trees for two classes, grown from sums over binned features.
 
-Training rows are packed into blocks, with one byte for each feature. A level of a tree needs
-only sums for each node, feature and bin. Up to a million rows are one block, and all trees
-grow in one task, without a job for each level. More rows are spread over all cores, and each
-level is one job without a shuffle. Loss, trees and probabilities follow MLlib's
-``GBTClassifier``. Row samples depend on the row's id and all sums are exact, so the model
-does not depend on how the rows are partitioned.
+A level of a tree needs only sums for each node, feature and bin. Rows with the same label and
+the same bins always share a node and a target, so they are held as one group. All cores draw
+the row samples and count them by group. Up to a million groups then grow all trees in one task,
+without a job for each level. More groups stay spread over all cores, and each level is one job
+without a shuffle. Loss, trees and probabilities follow MLlib's ``GBTClassifier``. Row samples
+depend on the row's id and all sums are exact, so the model does not depend on how the rows are
+partitioned or grouped.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,8 @@ from pyspark.sql import functions as F
 BIN_BITS = 5
 BINS = 2 ** BIN_BITS
 LIMIT_ROWS = 10_000
-#: Most training rows in one block, and trees between two checkpoints.
+#: Most groups that one task grows all trees from, rows for each task that draws samples, and
+#: trees between two checkpoints.
 TASK_ROWS = 1_000_000
 CHECKPOINT_TREES = 25
 # Targets are rounded to multiples of this, so that sums of up to 2^31 of them are exact.
@@ -63,33 +66,43 @@ def _sampled(keys: np.ndarray, seed: int, share: float) -> np.ndarray:
 
 
 @dataclass
-class Block:
-    """Training rows of one task, with the target and the row sample of the next tree.
+class Groups:
+    """Groups of equal training rows, with the target and the row sample of the next tree.
 
     ``pairs`` holds the bins of two features in one number, so that one pass sums both.
     """
-    key: np.ndarray
     pairs: np.ndarray
     label: np.ndarray
     margin: np.ndarray
     target: np.ndarray | None = None
     drawn: np.ndarray | None = None
+    count: np.ndarray | None = None
     node: np.ndarray | None = None
     level: int = 0
 
-    def aim(self, at: int, seed: int, share: float) -> Block:
-        """Sets the target of tree number ``at``: what the trees before it leave to explain."""
+    @classmethod
+    def of(cls, looks: pa.Array, width: int) -> Groups:
+        """The groups with these looks: a byte for the bin of each feature, then the label."""
+        *bins, label = np.frombuffer(b"".join(looks.to_pylist()), np.uint8).reshape(-1, width + 1).T
+        return cls(paired(np.stack(bins)), 2 * label.astype(np.int8) - 1, np.zeros(len(label)))
+
+    def aim(self, at: int, count: np.ndarray) -> Groups:
+        """Sets the target of tree number ``at``: what the trees before it leave to explain.
+
+        ``count`` tells how many rows of each group are in the tree's sample.
+        """
         y = self.label
         target = np.rint(4 * y / (1 + np.exp(2 * y * self.margin)) / _STEP) * _STEP if at else y
-        drawn = np.flatnonzero(_sampled(self.key, seed + at, share)).astype(np.int32)
+        drawn = np.flatnonzero(count).astype(np.int32)
         # 32 bits hold multiples of _STEP up to 4 exactly
-        return replace(self, target=target.astype(np.float32), drawn=drawn, node=None, level=0)
+        return replace(self, target=target.astype(np.float32), drawn=drawn,
+                       count=count.astype(np.int32), node=None, level=0)
 
     def descend(self, tree: Tree, level: int) -> np.ndarray:
-        """Where the rows stand among the nodes of a level, going on from the last one asked for."""
+        """Where the groups stand among the nodes of a level, going on from the last level."""
         if self.node is None:
-            self.node = np.zeros(len(self.key), np.int64)
-        every, pairs = np.arange(len(self.key)), self.pairs.ravel()
+            self.node = np.zeros(len(self.label), np.int64)
+        every, pairs = np.arange(len(self.label)), self.pairs.ravel()
         for above in range(self.level, level):
             at = slice(2 ** above - 1, 2 ** (above + 1) - 1)
             feature, last = tree.feature[at], tree.last[at].astype(np.uint16)
@@ -104,16 +117,17 @@ class Block:
         node = self.descend(tree, level).take(self.drawn)
         mine = np.flatnonzero((node & 1) == chosen.take(node >> 1))
         rows, first = self.drawn.take(mine), (node.take(mine) >> 1) * BINS ** 2
-        weight = self.target.take(rows).astype(float)
+        count = self.count.take(rows).astype(float)
+        weight = count * self.target.take(rows)
         out = np.empty((2, len(chosen), width + 1, BINS))
         for i in range(0, width, 2):
             key = first + self.pairs[i // 2].take(rows)
-            for total, weights in zip(out, (None, weight)):
+            for total, weights in zip(out, (count, weight)):
                 both = np.bincount(key, weights, len(chosen) * BINS ** 2).reshape(-1, BINS, BINS)
                 total[:, i], total[:, i + 1] = both.sum(axis=2), both.sum(axis=1)
         return out[:, :, :width]
 
-    def add(self, tree: Tree) -> Block:
+    def add(self, tree: Tree) -> Groups:
         """Adds a finished tree to what is predicted."""
         return replace(self, margin=self.margin + tree.value.take(self.descend(tree, tree.depth)))
 
@@ -131,7 +145,7 @@ class Tree:
     def grow(self, width: int, sums_of: Callable[..., np.ndarray]) -> Tree:
         """Splits level by level by the largest fall in variance.
 
-        ``sums_of`` gives the sums of :meth:`Block.sums` over all rows.
+        ``sums_of`` gives the sums of :meth:`Groups.sums` over all rows.
         """
         sums = sums_of(self, 0, np.zeros(1, int), width)
         for level in range(self.depth):
@@ -169,52 +183,99 @@ def paired(bins: np.ndarray) -> np.ndarray:
     return pairs
 
 
-def _blocks(rows: DataFrame, limits: list[np.ndarray]) -> DataFrame:
-    """One row for each task that has rows: its :class:`Block`, pickled."""
+@dataclass
+class Block:
+    """Training rows of one task: their keys, the group of each row, and the looks of the groups."""
+    key: np.ndarray
+    group: np.ndarray
+    looks: pa.Array | None
+
+    def draw(self, seed: int, share: float, groups: int) -> np.ndarray:
+        """How many rows of each group are in the sample of this seed."""
+        return np.bincount(self.group[_sampled(self.key, seed, share)], minlength=groups)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, labels, bins = [], [], []
+
+def _binned(rows: DataFrame, limits: list[np.ndarray]) -> DataFrame:
+    """The key of each row and its looks: a byte for the bin of each feature, then the label."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = batch["x"].flatten().to_numpy().reshape(-1, len(limits))
-            keys.append(batch["key"].to_numpy())
-            labels.append(batch["y"].to_numpy())
-            bins.append(np.stack([np.searchsorted(cuts, column).astype(np.uint8)
-                                  for cuts, column in zip(limits, x.T)]))
-        if keys:
-            y = (2 * np.concatenate(labels) - 1).astype(np.int8)
-            block = Block(np.concatenate(keys).view(np.uint64),
-                          paired(np.concatenate(bins, axis=1)), y, np.zeros(len(y)))
+            bins = [np.searchsorted(cuts, column) for cuts, column in zip(limits, x.T)]
+            looks = np.stack([*bins, batch["y"].to_numpy()], axis=1).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays(
+                [batch["key"], pa.array([row.tobytes() for row in looks], pa.binary())],
+                ["key", "looks"])
+
+    return rows.mapInArrow(look, "key long, looks binary")
+
+
+def _blocks(binned: DataFrame) -> RDD:
+    """One :class:`Block` for each task that has rows."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()),
+                                                         ("looks", pa.binary())]))
+        if len(rows):
+            groups = rows["looks"].combine_chunks().dictionary_encode()
+            block = Block(rows["key"].to_numpy().view(np.uint64), groups.indices.to_numpy(),
+                          groups.dictionary)
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block)])], ["block"])
 
-    return rows.mapInArrow(pack, "block binary")
+    return binned.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _boost_in_task(block: Block, width: int, trees: int, depth: int, rate: float, share: float,
+def _boost_in_task(blocks: RDD, width: int, trees: int, depth: int, rate: float, share: float,
                    seed: int) -> list[Tree]:
-    grown = []
-    for at in range(trees):
-        block = block.aim(at, seed, share)
-        tree = Tree(depth).grow(width, block.sums)
-        tree.value *= rate if at else 1.0
-        block = block.add(tree)
-        grown.append(tree)
-    return grown
+    """Grows all trees in one task, which gets the samples counted by group, tree after tree."""
+
+    def draw(part: int, held: Iterator[Block]) -> Iterator[tuple]:
+        for block in held:
+            yield (-1, part), block.looks
+            for at in range(trees):
+                count = block.draw(seed + at, share, len(block.looks))
+                yield (at, part), count.astype(np.min_scalar_type(count.max()))
+
+    def grow(draws: Iterator[tuple]) -> Iterator[Tree]:
+        by_tree = groupby(draws, lambda drawn: drawn[0][0])
+        looks = {part: found for (_, part), found in next(by_tree)[1]}
+        merged = pa.concat_arrays(looks.values()).dictionary_encode()
+        ends = np.cumsum([len(found) for found in looks.values()])
+        group_of = dict(zip(looks, np.split(merged.indices.to_numpy(), ends[:-1])))
+        groups = Groups.of(merged.dictionary, width)
+        for at, parts in by_tree:
+            count = np.zeros(len(groups.label), np.int64)
+            for (_, part), drawn in parts:
+                count[group_of[part]] += drawn
+            groups = groups.aim(at, count)
+            tree = Tree(depth).grow(width, groups.sums)
+            tree.value *= rate if at else 1.0
+            groups = groups.add(tree)
+            yield tree
+
+    return (blocks.mapPartitionsWithIndex(draw).repartitionAndSortWithinPartitions(1)
+            .mapPartitions(grow).collect())
 
 
 def _boost_across_tasks(blocks: RDD, width: int, trees: int, depth: int, rate: float,
                         share: float, seed: int) -> list[Tree]:
     grown, tree = [], None
-    state = blocks
+    state = blocks.map(lambda block: (replace(block, looks=None), Groups.of(block.looks, width)))
     for at in range(trees):
         before = state
-        state = before.map(lambda block, tree=tree, at=at:
-                           (block.add(tree) if tree else block).aim(at, seed, share))
+
+        def aim(held, tree=tree, at=at):
+            block, groups = held
+            groups = groups.add(tree) if tree else groups
+            return block, groups.aim(at, block.draw(seed + at, share, len(groups.label)))
+
+        state = before.map(aim)
         state.persist(StorageLevel.MEMORY_AND_DISK)
         if at % CHECKPOINT_TREES == CHECKPOINT_TREES - 1:
             state.checkpoint()
 
         def sums_of(*wanted, state=state):
-            return state.map(lambda block: block.sums(*wanted)).reduce(np.add)
+            return state.map(lambda held: held[1].sums(*wanted)).reduce(np.add)
 
         tree = Tree(depth).grow(width, sums_of)
         tree.value *= rate if at else 1.0
@@ -236,14 +297,17 @@ def fit_boosted_trees(data: DataFrame, id_col: str, label_col: str, features_col
     limits = bin_limits(rows)
     if not limits:
         raise ValueError("no rows to learn from")
-    n, cores = rows.count(), data.sparkSession.sparkContext.defaultParallelism
     settings = (len(limits), maxIter, maxDepth, stepSize, subsamplingRate, seed)
-    tasks = 1 if n <= TASK_ROWS else max(cores, -(-n // TASK_ROWS))
-    blocks = _blocks(rows.repartition(tasks), limits).rdd.map(lambda row: pickle.loads(row.block))
-    if tasks == 1:
-        trees = blocks.flatMap(lambda block: _boost_in_task(block, *settings)).collect()
-    else:
-        trees = _boost_across_tasks(blocks, *settings)
+    binned = _binned(rows, limits).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n, groups = binned.count(), binned.select("looks").distinct().count()
+        tasks = max(data.sparkSession.sparkContext.defaultParallelism, -(-n // TASK_ROWS))
+        if groups <= TASK_ROWS:
+            trees = _boost_in_task(_blocks(binned.repartition(tasks)), *settings)
+        else:  # equal rows meet in one task, so that no group is held twice
+            trees = _boost_across_tasks(_blocks(binned.repartition(tasks, "looks")), *settings)
+    finally:
+        binned.unpersist()
     return BoostedTreesModel(
         featuresCol=features_col, depth=maxDepth,
         nodeFeatures=[int(f) for tree in trees for f in tree.feature],

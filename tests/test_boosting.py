@@ -57,3 +57,14 @@ def test_spread_rows_take_one_job_for_each_level(spark, rows, monkeypatch):
     _, more = _jobs(spark, "six", lambda: boosting.fit_boosted_trees(
         rows, "id", "y", maxIter=6, maxDepth=3))
     assert more - few == 4 * 3
+
+
+def test_equal_rows_grow_trees_without_a_job_for_each_level(spark, rows, monkeypatch):
+    alike = VectorAssembler(inputCols=["coarse", "c"], outputCol="features").transform(
+        rows.drop("features").withColumn("coarse", F.round("a", 1))).checkpoint()
+    monkeypatch.setattr(boosting, "TASK_ROWS", 1000)
+    _, few = _jobs(spark, "alike few", lambda: boosting.fit_boosted_trees(
+        alike, "id", "y", maxIter=2))
+    _, more = _jobs(spark, "alike more", lambda: boosting.fit_boosted_trees(
+        alike, "id", "y", maxIter=6))
+    assert more == few
